@@ -44,6 +44,18 @@ def _norm(v):
     return v
 
 
+def _loose(row):
+    return tuple((0, "") if v is None else (1, f"{v:.4g}") if isinstance(v, float) else (1, str(v))
+                 for v in row)
+
+
+def _close(x, y):
+    return len(x) == len(y) and all(
+        (a == b) or (isinstance(a, float) and isinstance(b, float)
+                     and math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9))
+        for a, b in zip(x, y))
+
+
 def rows_of(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -56,6 +68,11 @@ def assert_same(df, tables_dir: str, sql: str, check_names: bool = True):
     want = Counter(tuple(_norm(x) for x in r) for r in expected)
     missing = want - got
     extra = got - want
+    if missing and sum(missing.values()) == sum(extra.values()):
+        # Floating sums may differ in the last digits with summation order.
+        a, b = sorted(missing.elements(), key=_loose), sorted(extra.elements(), key=_loose)
+        if all(_close(x, y) for x, y in zip(a, b)):
+            missing, extra = Counter(), Counter()
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
