@@ -18,6 +18,7 @@ from haulkit.functions.scalar import (
     parse_time_text,
     prefer_master,
     seconds_between,
+    seconds_between_in,
     shift_date_of,
     site_label,
     strip_pattern,
@@ -44,6 +45,7 @@ __all__ = [
     "parse_time_text",
     "prefer_master",
     "seconds_between",
+    "seconds_between_in",
     "shift_date_of",
     "site_label",
     "strip_pattern",

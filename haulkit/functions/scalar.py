@@ -45,6 +45,8 @@ __all__ = [
     "text_to_timestamp",
     "ntz_epoch_seconds",
     "seconds_between",
+    "seconds_between_in",
+    "whole_seconds",
     "to_day",
     "first_real",
     "or_default",
@@ -140,6 +142,20 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return whole(col_or_name(end)) - whole(col_or_name(start))
 
 
+def whole_seconds(df, name: str) -> Column:
+    """Whole epoch seconds of a column of ``df``: timestamps directly, time
+    text read as UTC."""
+    if isinstance(df.schema[name].dataType, TimestampType):
+        return F.unix_seconds(F.col(name))
+    return ntz_epoch_seconds(parse_time_text(name))
+
+
+def seconds_between_in(df, start: str, end: str) -> Column:
+    """``seconds_between`` for two columns of ``df``, exact for timestamp
+    columns in any session time zone."""
+    return whole_seconds(df, end) - whole_seconds(df, start)
+
+
 def to_day(c: Column | str, numeric: bool) -> Column:
     """A shift start as a date: epoch seconds when numeric, else a lenient date cast."""
     c = col_or_name(c)
