@@ -57,22 +57,23 @@ EXTRACT_SITES = ("NORTH_PIT", "RED_HILL")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, registered as the
+    context's checkpoint folder.
 
     Jobs that cut lineage or write intermediate tables put them here. On a
-    local master with no setting, a fresh folder is created and registered so
-    that single-machine runs work; on a cluster the setting is required.
+    local master with no setting, a fresh folder is created so that
+    single-machine runs work; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="haulkit-ckpt-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="haulkit-ckpt-")
+        sc.setCheckpointDir(root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -1,0 +1,42 @@
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from haulkit.jobs import pipelines as jobs
+from haulkit.plans import ingest
+from haulkit.sources.tables import Tables
+from tests.oracle import assert_same
+
+CASES = ["profile_raw_files", "raw_slice_verdicts", "ingest_raw_slices",
+         "backfill_daily_slices", "backfill_hourly_slices", "upsert_curated_loads"]
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_pipeline_matches_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert assert_same(df, sf001, getattr(jobs, name.upper() + "_SQL")) > 0
+
+
+def test_backfill_second_run_finds_nothing(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    feeds = jobs.feed_tables(t)
+    first = ingest.backfill(spark, t.landing_files, feeds, scratch, date(2017, 1, 1),
+                            date(2018, 12, 31))
+    assert first.count() > 0
+    second = ingest.backfill(spark, t.landing_files, feeds, scratch, date(2017, 1, 1),
+                             date(2018, 12, 31))
+    assert second.count() == 0
+
+
+def test_ingest_rerun_replaces_outputs(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    feeds = jobs.feed_tables(t)
+    ingest.ingest_raw_slices(spark, t.landing_files, feeds, scratch)
+    once = ingest.curated_outputs(spark, scratch).orderBy("curated_path").collect()
+    ingest.ingest_raw_slices(spark, t.landing_files, feeds, scratch)
+    twice = ingest.curated_outputs(spark, scratch).orderBy("curated_path").collect()
+    assert once == twice and len(once) > 0
+    stored = spark.read.parquet(f"{scratch}/truck_loads")
+    assert {"Site_Name", "Src_Application", "source_file", "curated_path"} <= set(stored.columns)
+    assert stored.filter(F.col("Site_Name").isNull()).count() == 0
