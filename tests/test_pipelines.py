@@ -40,3 +40,16 @@ def test_ingest_rerun_replaces_outputs(spark, sf0001, scratch):
     stored = spark.read.parquet(f"{scratch}/truck_loads")
     assert {"Site_Name", "Src_Application", "source_file", "curated_path"} <= set(stored.columns)
     assert stored.filter(F.col("Site_Name").isNull()).count() == 0
+
+
+def test_publish_dispatch_matches_sql(spark, sf001):
+    from haulkit.jobs import publishing
+    df = publishing.publish_dispatch_sites(spark, sf001)
+    assert assert_same(df, sf001, publishing.PUBLISH_DISPATCH_SITES_SQL) == 55
+
+
+def test_staged_lookup_equals_direct(spark, sf0001):
+    from haulkit.jobs import dispatch, publishing
+    staged = publishing.staged_equipment_lookup(spark, sf0001)
+    direct = dispatch.dispatch_truck_dumps(spark, sf0001)
+    assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0
