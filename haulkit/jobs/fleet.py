@@ -227,7 +227,7 @@ SELECT site, equipment, Id AS event_id, next_id AS next_event_id,
 FROM (SELECT site, {_UNIT} AS equipment, Id, "Timestamp", Duration,
         lead("Timestamp") OVER w AS next_ts, lead(Id) OVER w AS next_id
       FROM {_STATUS} WHERE "Timestamp" IS NOT NULL
-      WINDOW w AS (PARTITION BY site, {_UNIT} ORDER BY "Timestamp", Id))
+      WINDOW w AS (PARTITION BY site, {_UNIT} ORDER BY "Timestamp", Id, Duration NULLS FIRST))
 WHERE next_id IS NOT NULL AND Duration IS NOT NULL AND next_ts - ("Timestamp" + Duration) <> 0
 """
 
@@ -282,7 +282,8 @@ s AS (SELECT site, {_UNIT} AS equipment, Id, "Timestamp", Status FROM {_STATUS}
       WHERE "Timestamp" IS NOT NULL),
 c AS (
   SELECT l.site, l.load_id, l.excavator, l.t, s.Id, s."Timestamp", s.Status,
-    row_number() OVER (PARTITION BY l.rid ORDER BY s."Timestamp" DESC, s.Id DESC) AS rn
+    row_number() OVER (PARTITION BY l.rid ORDER BY s."Timestamp" DESC, s.Id DESC,
+                       s.Status DESC NULLS LAST) AS rn
   FROM l LEFT JOIN s ON l.site = s.site AND s.equipment = l.excavator
     AND s."Timestamp" * 1000000 <= l.t)
 SELECT site, load_id, excavator, Id AS status_event_id, Status AS status,

@@ -48,12 +48,17 @@ def status_interval_gaps(status: DataFrame) -> DataFrame:
     s = with_unit(unique_events(status.filter(F.col("Timestamp").isNotNull())))
     s = s.select(*_UNIT, "Id", "Timestamp", "Duration",
                  day_bucket(F.col("Timestamp")).alias("_b"))
-    in_day = Window.partitionBy(*_UNIT, "_b").orderBy("Timestamp", "Id")
+    # Rows of one start and id (repeated keys) are ordered by duration, so
+    # the order, and with it every gap, is the same on every run.
+    in_day = Window.partitionBy(*_UNIT, "_b").orderBy("Timestamp", "Id", "Duration")
     s = s.withColumn("_next", F.lead(F.struct("Timestamp", "Id")).over(in_day))
     # First row of every unit-day, and the first row of the unit's next day.
-    firsts = s.groupBy(*_UNIT, "_b").agg(F.min(F.struct("Timestamp", "Id")).alias("_first"))
+    firsts = s.groupBy(*_UNIT, "_b").agg(
+        F.min(F.struct("Timestamp", "Id", "Duration")).alias("_first"))
     by_day = Window.partitionBy(*_UNIT).orderBy("_b")
-    carry = firsts.select(*_UNIT, "_b", F.lead("_first").over(by_day).alias("_carry"))
+    carry = firsts.select(*_UNIT, "_b", F.lead(F.struct(F.col("_first.Timestamp").alias("Timestamp"),
+                                                         F.col("_first.Id").alias("Id")))
+                          .over(by_day).alias("_carry"))
     j = _with_day_summary(s, carry, [*_UNIT, "_b"]).select(
         *_UNIT, "Id", "Timestamp", "Duration", F.coalesce("_next", "_carry").alias("_succ"))
     gap = F.col("_succ.Timestamp") - (F.col("Timestamp") + F.col("Duration"))
