@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulkit.functions import epoch_to_text, first_real, site_label, time_of_day, to_day
 from haulkit.operators.cleaning import after_shift, catalogue_for_sites, enum_domain
 from haulkit.operators.contracts import conform
-from haulkit.operators.joins import lookup, reconcile_master, require_lookup
+from haulkit.operators.joins import lookup, lookup_by_label, reconcile_master, require_lookup
 from haulkit.settings import DEFAULT_DISPATCH, DispatchSettings
 
 # Code lists of the shared enum table used by the dispatch tables.
@@ -121,7 +121,8 @@ def dispatch_delay_reasons(reasons: DataFrame, enum: DataFrame,
     """Delay reasons with the code of their status type, found by exact
     description text in the site's status-type list."""
     types = enum_domain(enum, STATUS_TYPES)
-    joined = lookup(reasons, types, [("site", "site"), ("Type", "Description")], {"Id": "_type_id"})
+    joined = lookup_by_label(reasons, types, [("site", "site"), ("Type", "Description")],
+                             {"Id": "_type_id"})
     spec = [
         ("Delay_Reason_Id", "FieldId", None),
         ("Delay_Reason_Description", "FieldName", None),

@@ -41,6 +41,32 @@ def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
     return out.drop(*[f"_k{i}" for i in range(len(on))])
 
 
+def lookup_by_label(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
+                    cols: dict[str, str]) -> DataFrame:
+    """Finds a code from its exact description text (case and spaces
+    matter; NULL matches nothing)."""
+    return lookup(fact, dim, on, cols, how="left")
+
+
+def star_join(fact: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[tuple[str, str]],
+                                                          dict[str, str], str]]) -> DataFrame:
+    """Chains lookups ``(dim, on, cols, how)``. Inner (mandatory) lookups are
+    applied first, since they can only shrink the fact side and outer joins
+    are not reordered by the optimizer."""
+    ordered = sorted(lookups, key=lambda x: 0 if x[3] == "inner" else 1)
+    out = fact
+    for dim, on, cols, how in ordered:
+        out = lookup(out, dim, on, cols, how)
+    return out
+
+
+def lookup_staged(fact: DataFrame, staging, table: str, on: Sequence[tuple[str, str]],
+                  cols: dict[str, str]) -> DataFrame:
+    """Optional enrichment from a table of the reporting database (any
+    staging target with ``read``)."""
+    return lookup(fact, staging.read(table), on, cols, how="left")
+
+
 def require_lookup(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
                    cols: dict[str, str]) -> DataFrame:
     """Mandatory enrichment: facts without a match are dropped."""

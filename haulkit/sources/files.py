@@ -43,6 +43,42 @@ def escape_glob(path: str) -> str:
     return path.replace("[", "\\[").replace("]", "\\]")
 
 
+def read_slice(spark: SparkSession, root: str, slice_path: str, table: str,
+               fmt: str = "parquet") -> DataFrame:
+    """Scans one table of one slice directory. Brackets in file names are
+    taken literally."""
+    path = escape_glob(f"{root.rstrip('/')}/{slice_path.strip('/')}/{table}")
+    if fmt == "avro":
+        return read_avro(spark, path)
+    if fmt == "text":
+        return read_delimited(spark, path)
+    return spark.read.parquet(path)
+
+
+def profile_stored_files(spark: SparkSession, path: str, fmt: str = "avro") -> DataFrame:
+    """One row per data file under ``path``: ``file_path``, ``size_bytes``,
+    ``rows`` and ``status`` (``Success`` when it holds a row). Files are
+    listed without reading their bytes; rows are counted in one scan of all
+    files, grouped by the file each row came from."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+               .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes")))
+    if fmt == "avro":
+        data = spark.read.format(AVRO_FORMAT).option("recursiveFileLookup", True).load(path)
+    elif fmt == "text":
+        data = (spark.read.option("header", True).option("sep", CTRL_A)
+                .option("recursiveFileLookup", True).csv(path))
+    else:
+        data = spark.read.option("recursiveFileLookup", True).parquet(path)
+    counts = data.groupBy(F.col("_metadata.file_path").alias("_fp")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    # The listing gives plain paths and the scan URL-encoded ones; compare decoded.
+    j = listing.join(counts, F.url_decode(counts["_fp"]) == F.url_decode(listing["file_path"]),
+                     "left")
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
+    return j.select("file_path", "size_bytes", rows.alias("rows"),
+                    F.when(rows > 0, F.lit("Success")).otherwise(F.lit("Failed")).alias("status"))
+
+
 def curated_path_of(file_path: Column | str) -> Column:
     """Curated name of a raw file: ``raw/`` becomes ``curated/``, brackets are
     dropped and ``.avro`` becomes ``.parquet``."""
