@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulkit.functions import epoch_to_date, parse_time_text, site_label
+from haulkit.functions import epoch_to_date, parse_time_text, site_label, unit_of
 from haulkit.operators.feeds import day_bucket, unique_events, with_unit
 
 _UNIT = ["site", "equipment"]
@@ -156,6 +156,12 @@ def load_status_asof(loads: DataFrame, status: DataFrame) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), t)
     l = l.select("site", F.col("Id").alias("load_id"), F.col("Excav").alias("excavator"),
                  micros.alias("_t"))
+    # Only the status history of units that load trucks matters; the list of
+    # loading units is tiny, so this semi-join is broadcast and drops the
+    # trucks' and ancillary units' rows before the dedupe shuffle.
+    loaders = loads.select(F.col("site").alias("_ls"), F.col("Excav").alias("_lu")).distinct()
+    status = status.join(loaders, (status["site"] == loaders["_ls"])
+                         & (unit_of("Eqmt", "AuxEqmt") == loaders["_lu"]), "left_semi")
     s = with_unit(unique_events(status)).filter(
         F.col("Timestamp").isNotNull() & F.col("equipment").isNotNull())
     status_rows = s.select(
