@@ -51,3 +51,11 @@ def test_catalog_staging_reload_and_append(spark, scratch):
     assert st.read("t").count() == 2
     st.reload(spark.createDataFrame([(2, "b")], "k long, v string"), "t")
     assert [tuple(r) for r in st.read("t").collect()] == [(2, "b")]
+
+
+def test_cli_lists_jobs(capsys):
+    from haulkit.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"dispatch_truck_dumps", "unit_time_model", "backfill_daily_slices"} <= set(jobs)
+    assert main(["--list"]) == 0
+    assert "dispatch_truck_dumps" in capsys.readouterr().out
