@@ -1,4 +1,5 @@
-"""Hand-built rows for each NULL rule and odd case of the operators."""
+"""Hand-built rows for each NULL rule and odd case of the operators. All rows,
+names and codes here are made up for the tests."""
 
 import datetime as dt
 
@@ -33,7 +34,7 @@ def test_site_label(spark):
 
 
 def test_lineage_by_row(spark):
-    df = spark.createDataFrame([("NORTH_PIT",), ("north_pit",), ("DAWSON",)], "SRC_System string")
+    df = spark.createDataFrame([("NORTH_PIT",), ("north_pit",), ("OTHER_SITE",)], "SRC_System string")
     out = stamp_lineage_by_row(df, "SRC_System", ["NORTH_PIT", "RED_HILL"], "EXTRACT")
     assert values(out, "Site_Name") == ["NORTH_PIT", None, None]
 

@@ -14,17 +14,17 @@ from haulkit.sources.staging import CatalogStaging
 
 def test_avro_slice_profile_and_brackets(spark, scratch):
     slice_dir = os.path.join(scratch, "site", "2018", "01", "02")
-    full = os.path.join(slice_dir, "[fms].[StdShiftLoads]")
+    full = os.path.join(slice_dir, "[src].[StdShiftLoads]")
     spark.range(5).withColumn("v", F.col("id") * 2).coalesce(1).write.format(AVRO_FORMAT).save(full)
-    empty = os.path.join(slice_dir, "[fms].[StdShiftDumps]")
+    empty = os.path.join(slice_dir, "[src].[StdShiftDumps]")
     spark.range(0).coalesce(1).write.format(AVRO_FORMAT).save(empty)
-    df = read_slice(spark, scratch, "site/2018/01/02", "[fms].[StdShiftLoads]", fmt="avro")
+    df = read_slice(spark, scratch, "site/2018/01/02", "[src].[StdShiftLoads]", fmt="avro")
     assert df.count() == 5 and "source_file" in df.columns
     prof = {r["file_path"].split("/")[-2]: (r["rows"], r["status"])
             for r in profile_stored_files(spark, slice_dir).collect()
             if r["file_path"].endswith(".avro")}
-    assert prof["[fms].[StdShiftLoads]"] == (5, "Success")
-    assert prof["[fms].[StdShiftDumps]"] == (0, "Failed")
+    assert prof["[src].[StdShiftLoads]"] == (5, "Success")
+    assert prof["[src].[StdShiftDumps]"] == (0, "Failed")
 
 
 def test_replace_slice_with_no_rows(spark, scratch):
