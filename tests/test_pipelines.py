@@ -53,3 +53,51 @@ def test_staged_lookup_equals_direct(spark, sf0001):
     staged = publishing.staged_equipment_lookup(spark, sf0001)
     direct = dispatch.dispatch_truck_dumps(spark, sf0001)
     assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0
+
+
+def test_upsert_in_batches_equals_one_batch_and_rerun_is_stable(spark, sf0001, scratch):
+    from haulkit.plans import upsert
+    t = Tables(spark, sf0001)
+    loads, landing = t.truck_loads, t.landing_files
+    one = upsert.upsert(spark, f"{scratch}/one", loads, landing, ["site", "Id"])
+    first = loads.filter(F.col("ShiftId") % 2 == 0)
+    second = loads.filter((F.col("ShiftId") % 2 != 0) | F.col("ShiftId").isNull())
+    upsert.upsert(spark, f"{scratch}/two", first, landing, ["site", "Id"])
+    two = upsert.upsert(spark, f"{scratch}/two", second, landing, ["site", "Id"])
+    again = upsert.upsert(spark, f"{scratch}/two", loads, landing, ["site", "Id"])
+    # Keys whose winning delivery holds two different rows are left open.
+    open_keys = (loads.distinct().groupBy("site", "Id", "source_file").count()
+                 .filter("count > 1").select("site", "Id"))
+    def settled(df):
+        return df.join(open_keys, ["site", "Id"], "left_anti")
+    for other in (two, again):
+        assert settled(one).exceptAll(settled(other)).count() == 0
+        assert settled(other).exceptAll(settled(one)).count() == 0
+    assert one.select("site", "Id").distinct().count() == one.count()
+
+
+def test_publish_writes_good_tables_then_fails(spark, scratch):
+    from haulkit.plans.publish import PublishError, publish_all_or_nothing, publish_per_site
+    from haulkit.sources.staging import CatalogStaging
+    staging = CatalogStaging(spark, "publish_fail_db", f"{scratch}/db")
+    good = spark.createDataFrame([("NORTH PIT", 1), ("RED HILL", 2)], "Site_Name string, v long")
+
+    def broken():
+        return good.select("no_such_column")
+
+    with pytest.raises(PublishError) as err:
+        publish_per_site(spark, {"Good": lambda: good, "Bad": broken}, staging, f"{scratch}/run")
+    report = {(r["staging_table"], r["status"]) for r in err.value.report.collect()}
+    assert ("stg_north_pit_Good", "written") in report and ("stg_*_Bad", "failed") in report
+    assert staging.read("stg_red_hill_Good").count() == 1
+
+    with pytest.raises(PublishError):
+        publish_all_or_nothing(spark, {"a": lambda: good, "b": broken}, staging, "stg_x_")
+    assert not staging.exists("stg_x_a")
+
+
+def test_ingest_fails_when_every_file_is_empty(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    feeds = {n: df.limit(0) for n, df in jobs.feed_tables(t).items()}
+    with pytest.raises(Exception):
+        ingest.ingest_raw_slices(spark, t.landing_files, feeds, scratch)
