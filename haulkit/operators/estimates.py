@@ -69,8 +69,7 @@ def sample_loads_for_audit(loads: DataFrame, fraction: float = 0.01, seed: int =
     """A reproducible random sample of loads (each distinct load row counted
     once, with the first file that delivered it)."""
     cols = [c for c in loads.columns if c not in DELIVERY_COLUMNS]
-    rows = (loads.repartition("site", "Id").groupBy(*cols)
-            .agg(F.min("source_file").alias("source_file")))
+    rows = loads.groupBy(*cols).agg(F.min("source_file").alias("source_file"))
     return sample_rows(rows, fraction, seed).select(
         "site", F.col("Id").alias("load_id"), F.col("Truck").alias("truck"),
         F.col("Tons").alias("tons"), "source_file")

@@ -18,17 +18,17 @@ FEED_TABLES = {
 DELIVERY_COLUMNS = ("source_file",)
 
 
-def unique_events(df: DataFrame, key: tuple[str, ...] = ("site", "Id")) -> DataFrame:
+def unique_events(df: DataFrame) -> DataFrame:
     """Feed rows that are equal in every column except the delivering file
     count once.
 
-    The frame is hash-partitioned on the event key before the dedupe, so the
-    dedupe needs no second shuffle, the work spreads evenly however skewed
-    other columns are, and a later join or window on the same key reuses the
-    partitioning.
+    A plain whole-row distinct: the partial aggregate on each task collapses
+    copies before the shuffle, so even a row repeated across a large share
+    of the input never piles up in one task, and the exchange hashes all
+    columns, spreading distinct rows evenly whatever key they share.
     """
     cols = [c for c in df.columns if c not in DELIVERY_COLUMNS]
-    return df.select(*cols).repartition(*key).distinct()
+    return df.select(*cols).distinct()
 
 
 def with_unit(df: DataFrame, name: str = "equipment") -> DataFrame:

@@ -93,20 +93,24 @@ def append_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
     (df.coalesce(files) if files else df).write.mode("append").parquet(path)
 
 
-def write_file_outputs(df: DataFrame, path: str, key: str = "curated_path") -> None:
+def write_file_outputs(df: DataFrame, path: str, key: str = "curated_path",
+                       split: str | None = None) -> None:
     """Writes rows as one output per value of ``key`` (a partition of the
     dataset at ``path``). Outputs written here replace earlier ones of the
     same key; all others stay.
 
     Rows are hash-partitioned on ``key`` into a fixed number of tasks (one
-    per shuffle partition, never coalesced away), so each output is written
-    by exactly one task as one file and the many small outputs of a run are
-    created in parallel. A single raw delivery bounds the size of an output.
+    per shuffle partition, never coalesced away), so the many small outputs
+    of a run are created in parallel, each by one task. When ``split`` names
+    an integer column, rows of one output are further spread over that many
+    values, so a very large output is written by several tasks.
     """
     spark = df.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism)
-    (df.repartition(tasks, key).write
+    cols = [c for c in df.columns if c != split]
+    clustered = df.repartition(tasks, key, split) if split else df.repartition(tasks, key)
+    (clustered.select(*cols).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(path))
 

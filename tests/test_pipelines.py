@@ -101,3 +101,15 @@ def test_ingest_fails_when_every_file_is_empty(spark, sf0001, scratch):
     feeds = {n: df.limit(0) for n, df in jobs.feed_tables(t).items()}
     with pytest.raises(Exception):
         ingest.ingest_raw_slices(spark, t.landing_files, feeds, scratch)
+
+
+def test_large_files_split_over_tasks_keep_one_output(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    feeds = {"truck_loads": t.truck_loads}
+    files = t.landing_files.filter("zone = 'raw' AND source_table = 'StdShiftLoads'")
+    report = ingest.ingest_files_report(spark, files, feeds, scratch, rows_per_task=2)
+    stored = {r["curated_path"]: r["count"] for r in
+              spark.read.parquet(f"{scratch}/truck_loads").groupBy("curated_path").count().collect()}
+    expected = {r["curated_path"]: r["rows"] for r in report.collect()
+                if r["rows"] > 0 and r["status"] == "ingested"}
+    assert stored == expected
