@@ -25,25 +25,45 @@ def predecessor_links(loads: DataFrame, dumps: DataFrame) -> DataFrame:
     d = (dumps.select(F.col("site").alias("_ds"), F.col("Id").alias("_dump"), "LoadId")
          .filter(F.col("LoadId").isNotNull())
          .groupBy("_ds", "_dump").agg(F.max("LoadId").alias("_load")))
-    j = l.join(d, (l["site"] == d["_ds"]) & (l["_prev_dump"] == d["_dump"]), "left")
+    # Chain heads without a previous dump skip the joins (their NULL keys
+    # would otherwise all hash to one shuffle partition).
+    heads = l.filter(F.col("_prev_dump").isNull()).select(
+        "site", "id", F.lit(None).cast("long").alias("pred"))
+    linked = l.filter(F.col("_prev_dump").isNotNull())
+    j = linked.join(d, (linked["site"] == d["_ds"]) & (linked["_prev_dump"] == d["_dump"]), "left")
+    unknown_dump = j.filter(F.col("_load").isNull()).select(
+        "site", "id", F.lit(None).cast("long").alias("pred"))
+    j = j.filter(F.col("_load").isNotNull())
     known = l.select(F.col("site").alias("_ks"), F.col("id").alias("_kid"))
     j = j.join(known, (j["site"] == known["_ks"]) & (j["_load"] == known["_kid"]), "left")
-    return j.select("site", "id", F.col("_kid").alias("pred"))
+    return heads.unionByName(unknown_dump).unionByName(
+        j.select("site", "id", F.col("_kid").alias("pred")))
 
 
 def rank_chains(spark: SparkSession, links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Chain head and position of every node of ``(site, id, pred)``.
-    Nodes that reach no head (on or behind a cycle) get NULLs."""
+    Nodes that reach no head (on or behind a cycle) get NULLs.
+
+    Heads never move, so only the other nodes probe the lookup in each
+    round; the lookup is keyed on the node id, which is never NULL.
+    """
     checkpoint_root(spark)
-    state = links.select("site", "id", F.col("pred").alias("jump"),
-                         F.when(F.col("pred").isNull(), F.lit(0)).otherwise(F.lit(1))
-                         .cast("long").alias("dist")).checkpoint()
+    heads = links.filter(F.col("pred").isNull()).select(
+        "site", "id", F.lit(None).cast("long").alias("jump"), F.lit(0).cast("long").alias("dist"))
+    heads = heads.checkpoint()
+    state = links.filter(F.col("pred").isNotNull()).select(
+        "site", "id", F.col("pred").alias("jump"), F.lit(1).cast("long").alias("dist")).checkpoint()
+
+    def lookup_of(nodes: DataFrame) -> DataFrame:
+        return nodes.unionByName(heads).select(
+            F.col("site").alias("_s"), F.col("id").alias("_id"), F.col("jump").alias("_jump"),
+            F.col("dist").alias("_dist"))
+
     unresolved = None
     for _ in range(max_rounds):
-        look = state.select(F.col("site").alias("_s"), F.col("id").alias("_id"),
-                            F.col("jump").alias("_jump"), F.col("dist").alias("_dist"))
+        look = lookup_of(state)
         j = state.join(look, (state["site"] == look["_s"]) & (state["jump"] == look["_id"]), "left")
-        # A node whose target is a head (target has no jump) is resolved.
+        # A node whose target is a head (the target has no jump) is resolved.
         moving = F.col("_jump").isNotNull()
         state = j.select(
             "site", "id",
@@ -55,15 +75,15 @@ def rank_chains(spark: SparkSession, links: DataFrame, max_rounds: int = 64) ->
         if left == 0 or (unresolved is not None and left >= unresolved):
             break
         unresolved = left
-    look = state.select(F.col("site").alias("_s"), F.col("id").alias("_id"),
-                        F.col("jump").alias("_jump"))
+    look = lookup_of(state)
     j = state.join(look, (state["site"] == look["_s"]) & (state["jump"] == look["_id"]), "left")
-    head_reached = F.col("jump").isNull() | (F.col("_id").isNotNull() & F.col("_jump").isNull())
-    return j.select(
+    head_reached = look["_id"].isNotNull() & look["_jump"].isNull()
+    ranked = j.select(
         "site", F.col("id").alias("load_id"),
-        F.when(F.col("jump").isNull(), F.col("id")).when(head_reached, F.col("jump"))
-        .alias("chain_head_id"),
+        F.when(head_reached, F.col("jump")).alias("chain_head_id"),
         F.when(head_reached, F.col("dist") + 1).cast("long").alias("position"))
+    return heads.select("site", F.col("id").alias("load_id"), F.col("id").alias("chain_head_id"),
+                        F.lit(1).cast("long").alias("position")).unionByName(ranked)
 
 
 def truck_chain_order(spark: SparkSession, loads: DataFrame, dumps: DataFrame) -> DataFrame:

@@ -20,7 +20,13 @@ def orphan_loads_dumps(loads: DataFrame, dumps: DataFrame) -> DataFrame:
     no_dump = (l.join(dl, (l["site"] == dl["_s"]) & (l["Id"] == dl["_l"]), "left_anti")
                .select("site", F.lit("load_without_dump").alias("kind"), F.col("Id").alias("id")))
     lk = l.select(F.col("site").alias("_s"), F.col("Id").alias("_l"))
-    no_load = (d.join(lk, (d["site"] == lk["_s"]) & (d["LoadId"] == lk["_l"]), "left_anti")
+    # Dumps without a load id are orphans outright; keeping them out of the
+    # join also keeps them from all hashing to one shuffle partition.
+    unlinked = d.filter(F.col("LoadId").isNull())
+    linked = d.filter(F.col("LoadId").isNotNull())
+    missing = linked.join(lk, (linked["site"] == lk["_s"]) & (linked["LoadId"] == lk["_l"]),
+                          "left_anti")
+    no_load = (unlinked.unionByName(missing)
                .select("site", F.lit("dump_without_load").alias("kind"), F.col("Id").alias("id"))
                .distinct())
     return no_dump.unionByName(no_load)

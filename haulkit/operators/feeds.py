@@ -44,5 +44,6 @@ def null_safe_key(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-def day_bucket(epoch_seconds_col) -> "F.Column":
-    return F.floor(epoch_seconds_col / F.lit(86400)).cast("long")
+def time_bucket(epoch_seconds_col, width_seconds: int) -> "F.Column":
+    """Number of the fixed-width time bucket holding an epoch-seconds value."""
+    return F.floor(epoch_seconds_col / F.lit(width_seconds)).cast("long")

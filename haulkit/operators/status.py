@@ -3,9 +3,10 @@ episodes, delay Pareto and the as-of status of a shovel at loading time.
 
 Ordered per-unit work (successors, running maxima, as-of lookups) never
 puts a whole unit into one task: one unit can hold a large share of all
-status rows. Rows are windowed per unit *and day*, and what crosses a day
-boundary (the next day's first row, the running maximum or the latest
-status so far) is carried in from a small per-unit-day summary table.
+status rows. Rows are windowed per unit *and time bucket* (an hour by
+default), and what crosses a bucket boundary (the next bucket's first row,
+the running maximum or the latest status so far) is carried in from a small
+per-unit-bucket summary table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulkit.functions import epoch_to_date, parse_time_text, site_label, unit_of
-from haulkit.operators.feeds import day_bucket, unique_events, with_unit
+from haulkit.operators.feeds import time_bucket, unique_events, with_unit
 
 _UNIT = ["site", "equipment"]
 
@@ -42,17 +43,20 @@ def unit_time_model(status: DataFrame) -> DataFrame:
             .agg(F.sum("Duration").alias("seconds"), F.count(F.lit(1)).alias("events")))
 
 
-def status_interval_gaps(status: DataFrame) -> DataFrame:
+BUCKET_SECONDS = 3600
+
+
+def status_interval_gaps(status: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Gaps (positive) and overlaps (negative) between each status interval
     and the next one of the same unit, ordered by start then id."""
     s = with_unit(unique_events(status.filter(F.col("Timestamp").isNotNull())))
     s = s.select(*_UNIT, "Id", "Timestamp", "Duration",
-                 day_bucket(F.col("Timestamp")).alias("_b"))
+                 time_bucket(F.col("Timestamp"), bucket_seconds).alias("_b"))
     # Rows of one start and id (repeated keys) are ordered by duration, so
     # the order, and with it every gap, is the same on every run.
     in_day = Window.partitionBy(*_UNIT, "_b").orderBy("Timestamp", "Id", "Duration")
     s = s.withColumn("_next", F.lead(F.struct("Timestamp", "Id")).over(in_day))
-    # First row of every unit-day, and the first row of the unit's next day.
+    # First row of every unit-bucket, and the first row of the unit's next bucket.
     firsts = s.groupBy(*_UNIT, "_b").agg(
         F.min(F.struct("Timestamp", "Id", "Duration")).alias("_first"))
     by_day = Window.partitionBy(*_UNIT).orderBy("_b")
@@ -68,7 +72,8 @@ def status_interval_gaps(status: DataFrame) -> DataFrame:
             .filter(F.col("gap_seconds") != 0))
 
 
-def downtime_episodes(status: DataFrame, status_value: str = "Down") -> DataFrame:
+def downtime_episodes(status: DataFrame, status_value: str = "Down",
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Overlapping or touching breakdown intervals of a unit merged into
     episodes: a new episode starts when an interval starts after the latest
     end of all earlier intervals of the unit."""
@@ -77,11 +82,11 @@ def downtime_episodes(status: DataFrame, status_value: str = "Down") -> DataFram
     s = with_unit(unique_events(s)).select(
         *_UNIT, F.col("Timestamp").alias("start"),
         (F.col("Timestamp") + F.col("Duration")).alias("end"),
-        day_bucket(F.col("Timestamp")).alias("_b"))
+        time_bucket(F.col("Timestamp"), bucket_seconds).alias("_b"))
     order = ["start", "end"]
     in_day = Window.partitionBy(*_UNIT, "_b").orderBy(*order)
     s = s.withColumn("_prev_max", F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-    # Latest end over all earlier days of the unit.
+    # Latest end over all earlier buckets of the unit.
     days = s.groupBy(*_UNIT, "_b").agg(F.max("end").alias("_day_max"))
     by_day = Window.partitionBy(*_UNIT).orderBy("_b")
     days = days.withColumn(
@@ -90,7 +95,7 @@ def downtime_episodes(status: DataFrame, status_value: str = "Down") -> DataFram
         *_UNIT, "start", "end", "_b", F.greatest("_prev_max", "_carry_max").alias("_latest"))
     s = s.withColumn("_new", F.when(F.col("_latest").isNull() | (F.col("start") > F.col("_latest")),
                                     F.lit(1)).otherwise(F.lit(0)))
-    # Episode number = running count of episode starts, again per day plus carry-in.
+    # Episode number = running count of episode starts, again per bucket plus carry-in.
     s = s.withColumn("_n_in_day", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
     starts = s.groupBy(*_UNIT, "_b").agg(F.sum("_new").alias("_day_new"))
     starts = starts.withColumn(
@@ -142,14 +147,15 @@ def status_with_reason_names(status: DataFrame, reasons: DataFrame, enum: DataFr
                     "status_code")
 
 
-def load_status_asof(loads: DataFrame, status: DataFrame) -> DataFrame:
+def load_status_asof(loads: DataFrame, status: DataFrame,
+                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each load with the shovel's status in force when loading began: the
     latest status row of the same site and unit starting at or before the
     loading time (latest start, then highest id).
 
     Loads and status rows are merged into one time-ordered stream per unit
-    and day; the latest status of earlier days is carried in from a
-    per-unit-day summary, so no unit is ever processed in a single task.
+    and time bucket; the latest status of earlier buckets is carried in from
+    a per-unit-bucket summary, so no unit is ever processed in a single task.
     """
     l = unique_events(loads)
     t = parse_time_text("LoadingTimestamp")
@@ -173,7 +179,7 @@ def load_status_asof(loads: DataFrame, status: DataFrame) -> DataFrame:
         "site", "excavator", "load_id", "_t", F.lit(1).alias("_kind"),
         F.lit(None).cast(status_rows.schema["_st"].dataType).alias("_st"))
     u = status_rows.unionByName(load_rows).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(86_400_000_000)).cast("long"))
+        "_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
     key = ["site", "excavator"]
     in_day = (Window.partitionBy(*key, "_b").orderBy("_t", "_kind")
               .rowsBetween(Window.unboundedPreceding, 0))

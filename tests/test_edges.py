@@ -194,3 +194,16 @@ def test_slice_verdicts(spark):
         "site string, source_table string, slice string, rows long")
     got = {r["slice"]: r["verdict"] for r in slice_verdicts(profile).collect()}
     assert got == {"a": "Success", "b": "Warning", "c": "Failed"}
+
+
+def test_chain_ranking_with_cycle_and_long_chain(spark):
+    from haulkit.operators.chains import rank_chains
+    # A chain 1 <- 2 <- ... <- 40, a cycle 100 -> 101 -> 102 -> 100, and 103
+    # hanging off the cycle.
+    links = [("s", 1, None)] + [("s", i, i - 1) for i in range(2, 41)]
+    links += [("s", 100, 102), ("s", 101, 100), ("s", 102, 101), ("s", 103, 101)]
+    df = spark.createDataFrame(links, "site string, id long, pred long")
+    got = {r["load_id"]: (r["chain_head_id"], r["position"])
+           for r in rank_chains(spark, df).collect()}
+    assert all(got[i] == (1, i) for i in range(1, 41))
+    assert all(got[i] == (None, None) for i in (100, 101, 102, 103))
