@@ -53,6 +53,15 @@ def bucket_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return production.bucket_passes(Tables(spark, tables_dir).bucket_loads)
 
 
+def payload_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return production.payload_compliance(Tables(spark, tables_dir).truck_loads)
+
+
+def material_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.material_reconciliation(t.truck_loads, t.truck_dumps)
+
+
 def unit_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.unit_time_model(Tables(spark, tables_dir).status_events)
 
@@ -379,3 +388,27 @@ NUMERIC_CODE_CHECK_SQL = """
 SELECT site, FieldId AS code, coalesce(regexp_full_match(FieldId, '\\p{Nd}+'), false) AS is_numeric
 FROM delay_codes
 """
+
+PAYLOAD_COMPLIANCE_SQL = f"""
+SELECT *, mean_ratio <= 1.0 AND share_over <= 0.10 AND share_over_limit = 0 AS compliant
+FROM (SELECT site, Truck AS truck, count(*) AS loads, avg(Tons / TruckSize) AS mean_ratio,
+        count_if(Tons / TruckSize > 1.10) / count(*) AS share_over,
+        count_if(Tons / TruckSize > 1.20) / count(*) AS share_over_limit
+      FROM {_LOADS} WHERE Tons IS NOT NULL AND TruckSize IS NOT NULL AND TruckSize > 0
+      GROUP BY ALL)
+"""
+
+MATERIAL_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT site, CAST({_ts("FullTimestamp")} AS DATE) AS day, MaterialType AS material,
+             coalesce(sum(Tons), 0) AS loaded_tons
+           FROM {_LOADS} WHERE {_ts("FullTimestamp")} IS NOT NULL GROUP BY ALL),
+d AS (SELECT site, CAST({_ts("DumpingTimestamp")} AS DATE) AS day, MaterialType AS material,
+        coalesce(sum(Tons), 0) AS dumped_tons
+      FROM {_DUMPS} WHERE {_ts("DumpingTimestamp")} IS NOT NULL GROUP BY ALL)
+SELECT coalesce(l.site, d.site) AS site, coalesce(l.day, d.day) AS day,
+  coalesce(l.material, d.material) AS material, coalesce(l.loaded_tons, 0) AS loaded_tons,
+  coalesce(d.dumped_tons, 0) AS dumped_tons,
+  coalesce(l.loaded_tons, 0) - coalesce(d.dumped_tons, 0) AS difference
+FROM l FULL OUTER JOIN d ON l.site IS NOT DISTINCT FROM d.site AND l.day IS NOT DISTINCT FROM d.day
+  AND l.material IS NOT DISTINCT FROM d.material
+"""

@@ -149,3 +149,44 @@ def cycle_time_values(loads: DataFrame, dumps: DataFrame) -> DataFrame:
     secs = (ntz_epoch_seconds(parse_time_text("EmptyTimestamp"))
             - ntz_epoch_seconds(parse_time_text("AssignTimestamp")))
     return j.select("site", secs.alias("seconds")).filter(F.col("seconds").isNotNull())
+
+
+def payload_compliance(loads: DataFrame, over: float = 1.10, limit: float = 1.20,
+                       share_allowed: float = 0.10) -> DataFrame:
+    """Payload policy per truck: the mean payload ratio (tonnes over nominal
+    size), the share of loads above ``over`` and above ``limit`` times the
+    nominal size, and whether the truck complies (mean at most 1, at most
+    ``share_allowed`` of loads above ``over``, none above ``limit``)."""
+    l = unique_events(loads).filter(F.col("Tons").isNotNull() & F.col("TruckSize").isNotNull()
+                                    & (F.col("TruckSize") > 0))
+    ratio = F.col("Tons") / F.col("TruckSize")
+    g = l.groupBy("site", F.col("Truck").alias("truck")).agg(
+        F.count(F.lit(1)).alias("loads"), F.avg(ratio).alias("mean_ratio"),
+        (F.count_if(ratio > F.lit(over)) / F.count(F.lit(1))).alias("share_over"),
+        (F.count_if(ratio > F.lit(limit)) / F.count(F.lit(1))).alias("share_over_limit"))
+    ok = ((F.col("mean_ratio") <= F.lit(1.0)) & (F.col("share_over") <= F.lit(share_allowed))
+          & (F.col("share_over_limit") == F.lit(0.0)))
+    return g.withColumn("compliant", ok)
+
+
+def material_reconciliation(loads: DataFrame, dumps: DataFrame) -> DataFrame:
+    """Tonnes loaded against tonnes dumped per site, day and material.
+
+    Loads count on the day they became full, dumps on the day they were
+    dumped. Each side is aggregated first, so only the two small daily
+    tables are joined.
+    """
+    def per_day(df: DataFrame, time_col: str, name: str) -> DataFrame:
+        day = F.to_date(parse_time_text(time_col))
+        return (unique_events(df).withColumn("day", day).filter(F.col("day").isNotNull())
+                .groupBy("site", "day", F.col("MaterialType").alias("material"))
+                .agg(F.coalesce(F.sum("Tons"), F.lit(0.0)).alias(name)))
+
+    loaded = per_day(loads, "FullTimestamp", "loaded_tons")
+    dumped = per_day(dumps, "DumpingTimestamp", "dumped_tons")
+    keys = ["site", "day", "material"]
+    j = loaded.join(dumped, [loaded[k].eqNullSafe(dumped[k]) for k in keys], "full")
+    out = j.select(*[F.coalesce(loaded[k], dumped[k]).alias(k) for k in keys],
+                   F.coalesce(loaded["loaded_tons"], F.lit(0.0)).alias("loaded_tons"),
+                   F.coalesce(dumped["dumped_tons"], F.lit(0.0)).alias("dumped_tons"))
+    return out.withColumn("difference", F.col("loaded_tons") - F.col("dumped_tons"))

@@ -10,7 +10,8 @@ NAMES = [
     "downtime_episodes", "delay_pareto", "status_with_reason_names", "load_status_asof",
     "inactive_units_reporting", "orphan_loads_dumps", "duplicate_rows_report",
     "late_rows_report", "catalogue_match_summary", "shift_calendar_coverage",
-    "crew_attribution_check", "numeric_code_check",
+    "crew_attribution_check", "numeric_code_check", "payload_compliance",
+    "material_reconciliation",
 ]
 
 
