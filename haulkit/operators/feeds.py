@@ -36,14 +36,6 @@ def with_unit(df: DataFrame, name: str = "equipment") -> DataFrame:
     return df.withColumn(name, unit_of("Eqmt", "AuxEqmt"))
 
 
-def null_safe_key(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def time_bucket(epoch_seconds_col, width_seconds: int) -> "F.Column":
     """Number of the fixed-width time bucket holding an epoch-seconds value."""
     return F.floor(epoch_seconds_col / F.lit(width_seconds)).cast("long")
