@@ -59,3 +59,50 @@ def test_cli_lists_jobs(capsys):
     assert {"dispatch_truck_dumps", "unit_time_model", "backfill_daily_slices"} <= set(jobs)
     assert main(["--list"]) == 0
     assert "dispatch_truck_dumps" in capsys.readouterr().out
+
+
+def _land_avro(spark, df, root, rel, scratch):
+    """Writes ``df`` as one Avro file at ``root/rel`` (test fixture)."""
+    import glob
+    import shutil
+    tmp = os.path.join(scratch, "tmp-" + str(abs(hash(rel))))
+    df.coalesce(1).write.format(AVRO_FORMAT).save(tmp)
+    part = glob.glob(os.path.join(tmp, "part-*.avro"))[0]
+    os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+    shutil.copyfile(part, os.path.join(root, rel))
+
+
+def test_raw_avro_zone_listing_and_ingest(spark, sf0001, scratch):
+    from haulkit.plans import ingest
+    from haulkit.sources.landing import list_landed_files, read_raw_feed
+    loads = spark.read.parquet(os.path.join(sf0001, "truck_loads.parquet"))
+    files = [r["source_file"] for r in
+             loads.groupBy("source_file").count().orderBy("source_file").limit(3).collect()]
+    root = os.path.join(scratch, "landing")
+    for f in files:
+        _land_avro(spark, loads.filter(F.col("source_file") == f).drop("source_file"), root, f,
+                   scratch)
+    slice_dir = os.path.dirname(files[0])
+    # An empty delivery (schema only) and a zero-byte one in the same slice.
+    _land_avro(spark, loads.limit(0).drop("source_file"), root,
+               f"{slice_dir}/[fms].[StdShiftLoads]_99999998.avro", scratch)
+    open(os.path.join(root, slice_dir, "[fms].[StdShiftLoads]_99999999.avro"), "w").close()
+
+    listing = list_landed_files(spark, root)
+    rows = {r["file_path"]: r for r in listing.collect()}
+    assert set(files) <= set(rows)
+    assert rows[files[0]]["source_table"] == "StdShiftLoads" and rows[files[0]]["zone"] == "raw"
+    feed = read_raw_feed(spark, root, "StdShiftLoads")
+    assert sorted(r[0] for r in feed.select("source_file").distinct().collect()) == sorted(files)
+
+    report = {r["file_path"]: (r["rows"], r["status"]) for r in
+              ingest.ingest_raw_slices(spark, listing, {"truck_loads": feed},
+                                       os.path.join(scratch, "curated")).collect()}
+    expected = {r["source_file"]: r["count"] for r in
+                loads.filter(F.col("source_file").isin(files)).groupBy("source_file").count()
+                .collect()}
+    for f in files:
+        assert report[f] == (expected[f], "ingested")
+    assert report[f"{slice_dir}/[fms].[StdShiftLoads]_99999998.avro"] == (0, "ingested")
+    # Zero-byte files are invisible to Spark's file listing.
+    assert f"{slice_dir}/[fms].[StdShiftLoads]_99999999.avro" not in report
