@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkit.jobs import dispatch as dispatch_sql
 from haulkit.operators import dispatch as d
-from haulkit.plans.publish import publish_per_site
-from haulkit.settings import DEFAULT_DISPATCH, new_run_dir
+from haulkit.plans.publish import dispatch_builders, publish_per_site
+from haulkit.settings import new_run_dir
 from haulkit.sources.staging import CatalogStaging
 from haulkit.sources.tables import Tables
 
@@ -29,29 +29,6 @@ def run_staging(spark: SparkSession, name: str) -> CatalogStaging:
     return CatalogStaging(spark, f"{name}_{uuid.uuid4().hex[:10]}", new_run_dir(spark, name))
 
 
-def dispatch_builders(t: Tables, settings=DEFAULT_DISPATCH) -> dict:
-    """Builders of the eleven dispatch tables; truck dumps use this run's
-    equipment register."""
-    def equipment():
-        return d.dispatch_equipment(t.fleet_units, t.equipment_catalogue, settings)
-    return {
-        "Equipment": equipment,
-        "Equipment_Status": lambda: d.dispatch_equipment_status(t.status_events,
-                                                                t.shift_calendar, settings),
-        "Delay_Reason": lambda: d.dispatch_delay_reasons(t.delay_codes, t.code_lists, settings),
-        "Shovel_Buckets": lambda: d.dispatch_shovel_buckets(t.bucket_loads, settings),
-        "Material": lambda: d.dispatch_material(t.code_lists, settings),
-        "Truck_Loads": lambda: d.dispatch_truck_loads(t.truck_loads, t.shift_calendar, settings),
-        "Truck_Dumps": lambda: d.dispatch_truck_dumps(
-            t.truck_dumps, t.shift_calendar, t.dig_locations, t.operators, equipment(),
-            t.code_lists, settings),
-        "Enum": lambda: d.dispatch_enum(t.code_lists, settings),
-        "Shift_Info": lambda: d.dispatch_shift_info(t.shift_calendar, settings),
-        "person": lambda: d.dispatch_person(t.operators, settings),
-        "enum_crew": lambda: d.dispatch_crew(t.code_lists, settings),
-    }
-
-
 def publish_dispatch_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     staging = run_staging(spark, "dispatch_staging")

@@ -19,16 +19,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, d).truck_loads``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, d).truck_loads``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``datasets`` maps table names to other locations (any Parquet dataset,
+    e.g. a curated feed), which are read instead of ``<folder>/<name>.parquet``.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 datasets: dict[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.datasets = datasets or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        return self.get(name)
 
     def get(self, name: str) -> DataFrame:
+        if name in self.datasets:
+            return self.spark.read.parquet(self.datasets[name])
         return read_table(self.spark, self.tables_dir, name)

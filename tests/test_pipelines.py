@@ -113,3 +113,19 @@ def test_large_files_split_over_tasks_keep_one_output(spark, sf0001, scratch):
     expected = {r["curated_path"]: r["rows"] for r in report.collect()
                 if r["rows"] > 0 and r["status"] == "ingested"}
     assert stored == expected
+
+
+def test_raw_to_staging_day(spark, sf0001, scratch):
+    from haulkit.jobs.publishing import run_staging
+    from haulkit.plans.daily import run_raw_to_staging
+    t = Tables(spark, sf0001)
+    staging = run_staging(spark, "daily_test")
+    ingested, published = run_raw_to_staging(
+        spark, t.landing_files, jobs.feed_tables(t), sf0001, f"{scratch}/curated", staging,
+        f"{scratch}/run")
+    assert ingested.filter("status = 'ingested'").count() > 0
+    rows = {r["staging_table"]: r["rows"] for r in published.collect()}
+    assert len(rows) == 55 and all(v >= 0 for v in rows.values())
+    loads = staging.read("stg_north_pit_Truck_Loads")
+    direct = t.truck_loads.filter("site = 'north_pit'").drop("source_file").distinct().count()
+    assert 0 < loads.count() <= direct + t.shift_calendar.count()
