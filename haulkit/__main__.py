@@ -14,12 +14,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from haulkit.jobs import dispatch, fleet, insights, pipelines, publishing
+from haulkit.jobs import dispatch, fleet, insights, landing, publishing
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (dispatch, fleet, insights, pipelines, publishing):
+    for module in (dispatch, fleet, insights, landing, publishing):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from haulkit.jobs import pipelines as jobs
+from haulkit.jobs import landing as jobs
 from haulkit.plans import ingest
 from haulkit.sources.tables import Tables
 from tests.oracle import assert_same
