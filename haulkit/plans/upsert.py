@@ -1,12 +1,17 @@
-"""Keyed upserts of curated deliveries into one current table.
+"""Keyed upserts of curated deliveries into one current table, in place.
 
-Without a transactional table format, the current table is kept as
-numbered versions under one folder: a merge reads the latest version, picks
-the winning row of every key from it and from the new deliveries, and
-writes the next version. Readers always take the highest committed version,
-so a failed merge leaves the previous one in place. The pick is one
-aggregation keyed on the table key (``max`` of an ordering struct), which
-combines map-side before the shuffle.
+The current table is a Parquet dataset partitioned into key buckets
+(``_bucket = hash(key) mod buckets``). A merge touches only the buckets its
+deliveries fall in: it reads those buckets (partition pruning keeps the
+rest unread), picks the winning row of every key among the stored and the
+delivered rows, and rewrites exactly those buckets with dynamic partition
+overwrite. Each key lives in one bucket and each bucket is replaced as a
+whole, so a reader sees every key either before or after the merge. The
+pick is one aggregation keyed on the table key (``max`` of an ordering
+struct), which combines map-side before the shuffle.
+
+Choose ``buckets`` so that a bucket holds on the order of a gigabyte: each
+bucket is written by one task.
 """
 
 from __future__ import annotations
@@ -14,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulkit.settings import checkpoint_root
 from haulkit.sources.files import read_file_outputs
 
 ORDER = "_order"
+BUCKET = "_bucket"
 
 
 def delivery_order(rows: DataFrame, landing: DataFrame) -> DataFrame:
@@ -39,28 +46,21 @@ def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [ORDER, *payload]])
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_file_outputs(spark, root)
-
-
-def current_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    """Latest committed version number and its rows (0 and None if empty)."""
-    df = _versions(spark, root)
-    if df is None:
-        return 0, None
-    latest = df.agg(F.max("version")).first()[0]
-    return int(latest), df.filter(F.col("version") == latest).drop("version")
-
-
 def upsert(spark: SparkSession, root: str, deliveries: DataFrame, landing: DataFrame,
-           keys: list[str]) -> DataFrame:
-    """Merges deliveries into the current table at ``root`` and commits the
-    result as the next version. Applying the same deliveries again yields
-    the same table. Returns the new current rows (without the ordering)."""
-    incoming = delivery_order(deliveries, landing)
-    version, current = current_version(spark, root)
-    merged = incoming if current is None else current.unionByName(incoming)
-    merged = latest_by_key(merged, keys).withColumn("version", F.lit(version + 1))
-    merged.write.mode("append").partitionBy("version").parquet(root)
-    _, now = current_version(spark, root)
-    return now.select(*deliveries.columns)
+           keys: list[str], buckets: int = 64) -> DataFrame:
+    """Merges deliveries into the current table at ``root``. Applying the
+    same deliveries again leaves the table unchanged. Returns the current
+    rows (the delivery columns only)."""
+    checkpoint_root(spark)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = delivery_order(deliveries, landing).withColumn(BUCKET, bucket)
+    current = read_file_outputs(spark, root)
+    merged = incoming
+    if current is not None:
+        touched = incoming.select(BUCKET).distinct()
+        merged = current.join(touched, BUCKET, "left_semi").unionByName(incoming)
+    # Fix the merged rows before the buckets they were read from are replaced.
+    merged = latest_by_key(merged, [*keys, BUCKET]).checkpoint()
+    (merged.repartition(buckets, BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
+    return spark.read.parquet(root).select(*deliveries.columns)

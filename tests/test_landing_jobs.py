@@ -59,21 +59,24 @@ def test_upsert_in_batches_equals_one_batch_and_rerun_is_stable(spark, sf0001, s
     from haulkit.plans import upsert
     t = Tables(spark, sf0001)
     loads, landing = t.truck_loads, t.landing_files
-    one = upsert.upsert(spark, f"{scratch}/one", loads, landing, ["site", "Id"])
-    first = loads.filter(F.col("ShiftId") % 2 == 0)
-    second = loads.filter((F.col("ShiftId") % 2 != 0) | F.col("ShiftId").isNull())
-    upsert.upsert(spark, f"{scratch}/two", first, landing, ["site", "Id"])
-    two = upsert.upsert(spark, f"{scratch}/two", second, landing, ["site", "Id"])
-    again = upsert.upsert(spark, f"{scratch}/two", loads, landing, ["site", "Id"])
     # Keys whose winning delivery holds two different rows are left open.
     open_keys = (loads.distinct().groupBy("site", "Id", "source_file").count()
                  .filter("count > 1").select("site", "Id"))
+
     def settled(df):
-        return df.join(open_keys, ["site", "Id"], "left_anti")
-    for other in (two, again):
-        assert settled(one).exceptAll(settled(other)).count() == 0
-        assert settled(other).exceptAll(settled(one)).count() == 0
+        return sorted(map(tuple, df.join(open_keys, ["site", "Id"], "left_anti").collect()),
+                      key=repr)
+
+    one = upsert.upsert(spark, f"{scratch}/one", loads, landing, ["site", "Id"])
     assert one.select("site", "Id").distinct().count() == one.count()
+    expected = settled(one)
+    first = loads.filter(F.col("ShiftId") % 2 == 0)
+    second = loads.filter((F.col("ShiftId") % 2 != 0) | F.col("ShiftId").isNull())
+    upsert.upsert(spark, f"{scratch}/two", first, landing, ["site", "Id"])
+    assert settled(upsert.upsert(spark, f"{scratch}/two", second, landing, ["site", "Id"])) \
+        == expected
+    assert settled(upsert.upsert(spark, f"{scratch}/two", loads, landing, ["site", "Id"])) \
+        == expected
 
 
 def test_publish_writes_good_tables_then_fails(spark, scratch):
