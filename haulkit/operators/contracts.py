@@ -2,7 +2,7 @@
 
 A contract is a list of ``(name, source, type)``. ``source`` is an input
 column name, a ``Column`` expression, or ``None`` for a typed NULL (a column
-the feed does not carry). ``type`` casts the result when given. Applying a
+the feed does not carry). ``type`` casts the result when given, leniently. Applying a
 contract is a single projection, which Catalyst collapses with whatever
 projection came before it.
 """
@@ -25,7 +25,9 @@ def spec_column(name: str, source, dtype: str | None) -> Column:
     else:
         c = source
     if dtype is not None and source is not None:
-        c = c.cast(dtype)
+        # A value that does not fit the target type becomes NULL instead of
+        # failing the task (ANSI casts raise on overflow).
+        c = c.try_cast(dtype)
     return c.alias(name)
 
 
