@@ -132,3 +132,18 @@ def test_raw_to_staging_day(spark, sf0001, scratch):
     loads = staging.read("stg_north_pit_Truck_Loads")
     direct = t.truck_loads.filter("site = 'north_pit'").drop("source_file").distinct().count()
     assert 0 < loads.count() <= direct + t.shift_calendar.count()
+
+
+def test_raw_to_staging_twice_gives_the_same_tables(spark, sf0001, scratch):
+    from haulkit.jobs.publishing import run_staging
+    from haulkit.plans.daily import run_raw_to_staging
+    t = Tables(spark, sf0001)
+    staging = run_staging(spark, "daily_twice")
+    snapshots = []
+    for run in range(2):
+        run_raw_to_staging(spark, t.landing_files, jobs.feed_tables(t), sf0001,
+                           f"{scratch}/curated", staging, f"{scratch}/run{run}")
+        snapshots.append({name: sorted(map(repr, staging.read(name).collect()))
+                          for name in ("stg_red_hill_Truck_Dumps", "stg_north_pit_Equipment")})
+    assert snapshots[0] == snapshots[1]
+    assert all(snapshots[0].values())
