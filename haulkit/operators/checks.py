@@ -66,21 +66,21 @@ def late_rows_report(feeds: dict[str, DataFrame], landing: DataFrame) -> DataFra
     """
     files = landing.select(F.col("file_path"), F.col("slice").alias("slice"),
                            F.try_to_date(F.substring("slice", 1, 10), "yyyy/MM/dd").alias("_fday"))
-    out = None
+    per_day = None
     for name, df in sorted(feeds.items()):
         col, epoch = EVENT_TIMES[name]
         day = epoch_to_date(col) if epoch else F.to_date(parse_time_text(col))
-        per_day = (df.select("site", "source_file", day.alias("_eday"))
-                   .filter(F.col("_eday").isNotNull())
-                   .groupBy("site", "source_file", "_eday").count())
-        j = per_day.join(files, per_day["source_file"] == files["file_path"], "inner")
-        late = (j.filter(F.col("_fday") > F.col("_eday"))
-                .groupBy("site", "slice")
-                .agg(F.sum("count").alias("late_rows"),
-                     F.max(F.datediff("_fday", "_eday")).cast("int").alias("max_days_late"))
-                .select(F.lit(name).alias("feed"), "site", "slice", "late_rows", "max_days_late"))
-        out = late if out is None else out.unionByName(late)
-    return out
+        counts = (df.select("site", "source_file", day.alias("_eday"))
+                  .filter(F.col("_eday").isNotNull())
+                  .groupBy("site", "source_file", "_eday").count()
+                  .withColumn("feed", F.lit(name)))
+        per_day = counts if per_day is None else per_day.unionByName(counts)
+    # One join of the small per-file summary of all feeds with the listing.
+    j = per_day.join(files, per_day["source_file"] == files["file_path"], "inner")
+    return (j.filter(F.col("_fday") > F.col("_eday"))
+            .groupBy("feed", "site", "slice")
+            .agg(F.sum("count").alias("late_rows"),
+                 F.max(F.datediff("_fday", "_eday")).cast("int").alias("max_days_late")))
 
 
 def catalogue_match_summary(units: DataFrame, catalogue: DataFrame) -> DataFrame:

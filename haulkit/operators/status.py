@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from haulkit.functions import epoch_to_date, parse_time_text, site_label, unit_of
 from haulkit.operators.feeds import time_bucket, unique_events, with_unit
+from haulkit.settings import checkpoint_root
 
 _UNIT = ["site", "equipment"]
 
@@ -49,9 +50,12 @@ BUCKET_SECONDS = 3600
 def status_interval_gaps(status: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Gaps (positive) and overlaps (negative) between each status interval
     and the next one of the same unit, ordered by start then id."""
+    checkpoint_root(status.sparkSession)
     s = with_unit(unique_events(status.filter(F.col("Timestamp").isNotNull())))
+    # The narrow projection is checkpointed: the rows and their per-bucket
+    # summary both read it, and the wide dedupe is not run twice.
     s = s.select(*_UNIT, "Id", "Timestamp", "Duration",
-                 time_bucket(F.col("Timestamp"), bucket_seconds).alias("_b"))
+                 time_bucket(F.col("Timestamp"), bucket_seconds).alias("_b")).checkpoint()
     # Rows of one start and id (repeated keys) are ordered by duration, so
     # the order, and with it every gap, is the same on every run.
     in_day = Window.partitionBy(*_UNIT, "_b").orderBy("Timestamp", "Id", "Duration")
@@ -79,10 +83,11 @@ def downtime_episodes(status: DataFrame, status_value: str = "Down",
     end of all earlier intervals of the unit."""
     s = status.filter((F.col("Status") == F.lit(status_value)) & F.col("Timestamp").isNotNull()
                       & F.col("Duration").isNotNull() & (F.col("Duration") >= 0))
+    checkpoint_root(status.sparkSession)
     s = with_unit(unique_events(s)).select(
         *_UNIT, F.col("Timestamp").alias("start"),
         (F.col("Timestamp") + F.col("Duration")).alias("end"),
-        time_bucket(F.col("Timestamp"), bucket_seconds).alias("_b"))
+        time_bucket(F.col("Timestamp"), bucket_seconds).alias("_b")).checkpoint()
     order = ["start", "end"]
     in_day = Window.partitionBy(*_UNIT, "_b").orderBy(*order)
     s = s.withColumn("_prev_max", F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
@@ -96,7 +101,8 @@ def downtime_episodes(status: DataFrame, status_value: str = "Down",
     s = s.withColumn("_new", F.when(F.col("_latest").isNull() | (F.col("start") > F.col("_latest")),
                                     F.lit(1)).otherwise(F.lit(0)))
     # Episode number = running count of episode starts, again per bucket plus carry-in.
-    s = s.withColumn("_n_in_day", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    s = s.withColumn("_n_in_day", F.sum("_new").over(
+        in_day.rowsBetween(Window.unboundedPreceding, 0))).checkpoint()
     starts = s.groupBy(*_UNIT, "_b").agg(F.sum("_new").alias("_day_new"))
     starts = starts.withColumn(
         "_before", F.coalesce(F.sum("_day_new").over(
@@ -157,6 +163,7 @@ def load_status_asof(loads: DataFrame, status: DataFrame,
     and time bucket; the latest status of earlier buckets is carried in from
     a per-unit-bucket summary, so no unit is ever processed in a single task.
     """
+    checkpoint_root(loads.sparkSession)
     l = unique_events(loads)
     t = parse_time_text("LoadingTimestamp")
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), t)
@@ -183,7 +190,7 @@ def load_status_asof(loads: DataFrame, status: DataFrame,
     key = ["site", "excavator"]
     in_day = (Window.partitionBy(*key, "_b").orderBy("_t", "_kind")
               .rowsBetween(Window.unboundedPreceding, 0))
-    u = u.withColumn("_so_far", F.max("_st").over(in_day))
+    u = u.withColumn("_so_far", F.max("_st").over(in_day)).checkpoint()
     days = u.groupBy(*key, "_b").agg(F.max("_st").alias("_day_last"))
     by_day = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_carry", F.max("_day_last").over(by_day))
