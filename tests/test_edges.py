@@ -207,3 +207,32 @@ def test_chain_ranking_with_cycle_and_long_chain(spark):
            for r in rank_chains(spark, df).collect()}
     assert all(got[i] == (1, i) for i in range(1, 41))
     assert all(got[i] == (None, None) for i in (100, 101, 102, 103))
+
+
+def test_lineage_padding_union_and_star_join(spark):
+    from haulkit.operators.cleaning import drop_null_keys, stamp_lineage
+    from haulkit.operators.contracts import pad_missing
+    from haulkit.operators.joins import star_join
+    from haulkit.operators.sets import union_units
+
+    df = spark.createDataFrame([("a",)], "k string")
+    stamped = stamp_lineage(df, "red_hill", "DISPATCH").first()
+    assert (stamped["Site_Name"], stamped["Src_Application"]) == ("RED HILL", "DISPATCH")
+    padded = pad_missing(df, {"k": "string", "Crew_Name": "string", "n": "long"})
+    assert padded.columns == ["k", "Crew_Name", "n"] and padded.first()["n"] is None
+
+    cols = "FieldId string, UnitId long, Unit string, UnitType string, EqmttypeId long, Eqmttype string"
+    aux = spark.createDataFrame([("DZ1", 1, "Dozer", None, 5, "D10")], cols)
+    primary = spark.createDataFrame([("DZ1", 1, "Dozer", "Dozer", 5, "D10"),
+                                     ("TR1", 2, "Truck", "Haul Truck", 6, "793")], cols)
+    units = union_units(aux, primary)
+    assert units.count() == 2 and units.filter("UnitType IS NULL").count() == 0
+
+    fact = spark.createDataFrame([(1, "x"), (2, None), (3, "z")], "id long, code string")
+    names = spark.createDataFrame([("x", "ex"), ("z", "zed")], "code string, name string")
+    kinds = spark.createDataFrame([(1, "k1"), (3, "k3")], "id long, kind string")
+    out = star_join(fact, [(names, [("code", "code")], {"name": "name"}, "left"),
+                           (kinds, [("id", "id")], {"kind": "kind"}, "inner")])
+    assert sorted(map(tuple, out.select("id", "name", "kind").collect())) == \
+        [(1, "ex", "k1"), (3, "zed", "k3")]
+    assert drop_null_keys(fact, ["code"]).count() == 2
