@@ -31,6 +31,16 @@ class DispatchSettings:
     sites: dict[str, SiteOptions] = field(default_factory=dict)
     app: str = "DISPATCH"
 
+    @classmethod
+    def from_mapping(cls, config: dict) -> "DispatchSettings":
+        """Settings from a plain mapping (e.g. parsed JSON):
+        ``{"app": "DISPATCH", "sites": {"<site>": {"shift_cutoff": 171231003,
+        "status_source_id": true}}}``."""
+        sites = {name: SiteOptions(shift_cutoff=o.get("shift_cutoff"),
+                                   status_source_id=bool(o.get("status_source_id", False)))
+                 for name, o in (config.get("sites") or {}).items()}
+        return cls(sites=sites, app=config.get("app", "DISPATCH"))
+
     def cutoff_sites(self) -> dict[str, int]:
         return {s: o.shift_cutoff for s, o in self.sites.items() if o.shift_cutoff is not None}
 

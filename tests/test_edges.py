@@ -236,3 +236,12 @@ def test_lineage_padding_union_and_star_join(spark):
     assert sorted(map(tuple, out.select("id", "name", "kind").collect())) == \
         [(1, "ex", "k1"), (3, "zed", "k3")]
     assert drop_null_keys(fact, ["code"]).count() == 2
+
+
+def test_settings_from_mapping():
+    from haulkit.settings import DEFAULT_DISPATCH, DispatchSettings
+    s = DispatchSettings.from_mapping({"sites": {"granite_ridge": {"shift_cutoff": 171231003},
+                                                 "copper_bend": {"status_source_id": True}}})
+    assert s == DEFAULT_DISPATCH
+    assert s.cutoff_sites() == {"granite_ridge": 171231003}
+    assert s.source_id_sites() == ["copper_bend"]
