@@ -15,9 +15,10 @@ alone; a set takes the way that writes fewer rows, which is the boundary.
 
 No key is ever dropped, and candidate pairs are checked on their whole sets, so
 the links are exact. Sets that meet in a key are first compared with one hub of
-that key. Only pairs that are still in different components afterwards are then
-compared with each other, so a group of thousands of copies costs about as many
-comparisons as it has members.
+that key. Those that are still in different components afterwards are compared with
+each other by their sizes and parity bits, in blocks within tasks, and only pairs that
+may be similar become rows. A group of thousands of linked copies thus costs
+about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -205,14 +206,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: tuple[int, int]
     links = stored(_verified(stars, nodes, texts, width, similarity), "links")
     roots = components(links)
 
-    # Sets that met in a key and are not connected yet: each pair is compared.
-    open_ = met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed = open_.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_ = open_.join(mixed.select("key"), "key")
-    left, right = (open_.select("key", F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    rest = left.join(right, "key").filter("root_a < root_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = stored(_plausible(rest, nodes, similarity).join(stars, ["a", "b"], "left_anti"), "rest")
+    # Sets that met in a key and aren't connected yet are compared with each other.
+    open_ = met.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root")).distinct()
+    mixed = open_.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    open_ = open_.join(mixed.filter("low < high").select("hub", "size"), "hub").join(nodes.drop("row"), "node")
+    rest = stored(_within(open_, similarity).distinct().join(stars, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         roots = components(links.unionByName(_verified(rest, nodes, texts, width, similarity)))
 
@@ -245,6 +243,38 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, similarity: tuple[int, int])
     return pairs.filter(apart * (den + num) <= (F.col("of_a.n") + F.col("of_b.n")) * (den - num)).select("a", "b")
 
 
+#: Sets of one hub are compared in blocks of about so many.
+BLOCK_SETS = 512
+
+
+def _within(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Plausible pairs ``(a, b)`` of sets with the same ``hub`` and different ``root``.
+
+    Sizes and parity bits are compared block by block within tasks, so that only pairs
+    that pass become rows, however many sets a hub has.
+    """
+    num, den = similarity
+
+    def run(batches):
+        for batch in batches:
+            found = [np.empty((2, 0), np.int64)]
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                x, y = (np.stack([side.values.field(i).to_numpy() for i in range(7)]) for side in (left, right))
+                size = x[2][:, None] + y[2]
+                apart = np.abs(x[2][:, None] - y[2])
+                differ = sum(np.bitwise_count((x[i][:, None] ^ y[i]).view(U64)).astype(np.int64) for i in range(3, 7))
+                near = (np.maximum(apart, differ) * (den + num) <= size * (den - num)) & (x[1][:, None] != y[1])
+                i, j = np.nonzero(near)
+                found.append(np.stack([np.minimum(x[0][i], y[0][j]), np.maximum(x[0][i], y[0][j])]))
+            pairs = np.unique(np.concatenate(found, 1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_SETS))
+    blocks = sets.groupBy("hub", block.alias("block")).agg(F.collect_list(F.struct("node", "root", "n", *BITS)).alias("sets"))
+    left, right = (blocks.select("hub", F.col("block").alias(f"{x}_block"), F.col("sets").alias(x)) for x in ("left", "right"))
+    return left.join(right, "hub").filter("left_block <= right_block").select("left", "right").mapInArrow(run, "a long, b long")
+
+
 #: So many slots tell most texts that aren't wanted without a shuffle; the table of slots can't be larger.
 SLOTS = 1 << 18
 
