@@ -81,7 +81,7 @@ def time_of_day(c: Column | str) -> Column:
     """Reads ``H:m:s`` text (one or two digits each; hour 0-23, minute and
     second 0-59) and prints it as ``HH:mm:ss``. Anything else gives NULL."""
     c = col_or_name(c)
-    pattern = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    pattern = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
     h = F.regexp_extract(c, pattern, 1)
     m = F.regexp_extract(c, pattern, 2)
     s = F.regexp_extract(c, pattern, 3)
@@ -99,7 +99,8 @@ def epoch_to_text(c: Column | str) -> Column:
     """Epoch seconds (number or numeric text) printed ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     secs = col_or_name(c).try_cast("long")
     ntz = F.timestamp_add("SECOND", secs, F.expr(_EPOCH_NTZ))
-    return F.date_format(ntz, "yyyy-MM-dd HH:mm:ss")
+    # date_format would pass through the session zone, where some times don't exist.
+    return ntz.cast("string")
 
 
 def epoch_to_date(c: Column | str) -> Column:

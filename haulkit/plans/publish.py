@@ -9,6 +9,7 @@ independent reloads run concurrently.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulkit.operators import dispatch as d
-from haulkit.settings import DEFAULT_DISPATCH
+from haulkit.settings import DEFAULT_DISPATCH, new_run_dir
 from haulkit.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _SITE = "_site"
 
 REPORT_SCHEMA = "staging_table string, site string, rows long, status string"
@@ -44,11 +47,13 @@ def publish_per_site(spark: SparkSession, builders: dict[str, Callable[[], DataF
     ``prefix + site + '_' + name`` for every site.
 
     A table that fails to build or write is reported ``failed`` and the
-    others are still written; then ``PublishError`` is raised. Returns the
-    report ``staging_table, site, rows, status``.
+    others are still written; then ``PublishError`` is raised. A table that
+    fails to build is reported for every site of the others, and errors are
+    logged. Returns the report ``staging_table, site, rows, status``.
     """
     results: list[tuple[str, str | None, int, str]] = []
     staged: dict[str, DataFrame] = {}
+    broken: list[str] = []
     for name, build in builders.items():
         try:
             df = build()
@@ -57,12 +62,17 @@ def publish_per_site(spark: SparkSession, builders: dict[str, Callable[[], DataF
               .write.mode("overwrite").partitionBy(_SITE).parquet(path)
             staged[name] = spark.read.parquet(path)
         except Exception:
-            results.append((f"{prefix}*_{name}", None, 0, "failed"))
+            log.exception("table %s failed to build", name)
+            broken.append(name)
 
     # Every site seen in any table gets every table, empty where it has no rows.
     counts = {name: {r[_SITE]: r["count"] for r in df.groupBy(_SITE).count().collect()}
               for name, df in staged.items()}
     sites = sorted({s for c in counts.values() for s in c if s is not None})
+    for name in broken:
+        results += [(f"{prefix}{site}_{name}", site, 0, "failed") for site in sites]
+    if broken and not sites:
+        results += [(f"{prefix}{name}", None, 0, "failed") for name in broken]
     jobs = []
     for name, df in staged.items():
         for site in sites:
@@ -76,6 +86,7 @@ def publish_per_site(spark: SparkSession, builders: dict[str, Callable[[], DataF
             staging.reload(df, table)
             return table, site, rows, "written"
         except Exception:
+            log.exception("staging table %s failed to load", table)
             return table, site, rows, "failed"
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -88,12 +99,15 @@ def publish_per_site(spark: SparkSession, builders: dict[str, Callable[[], DataF
 
 def publish_all_or_nothing(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]],
                            staging, prefix: str) -> DataFrame:
-    """Builds every table first and writes none if any fails to build; then
-    reloads ``prefix + name`` for each. Returns ``staging_table, rows, status``."""
-    built = {}
+    """Computes every table into a run folder first, so that one that fails,
+    also while it runs, leaves all staging tables as they were; then reloads
+    ``prefix + name`` for each. Returns ``staging_table, rows, status``."""
+    built, run_dir = {}, new_run_dir(spark, "publish")
     for name, build in builders.items():
         try:
-            built[name] = build()
+            df = build()
+            df.write.parquet(f"{run_dir}/{name}")
+            built[name] = spark.read.schema(df.schema).parquet(f"{run_dir}/{name}")
         except Exception as e:
             raise PublishError(f"table {name} failed to build; nothing written",
                                spark.createDataFrame([], "staging_table string, rows long, "

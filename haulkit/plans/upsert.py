@@ -1,17 +1,19 @@
 """Keyed upserts of curated deliveries into one current table, in place.
 
-The current table is a Parquet dataset partitioned into key buckets
-(``_bucket = hash(key) mod buckets``). A merge touches only the buckets its
-deliveries fall in: it reads those buckets (partition pruning keeps the
-rest unread), picks the winning row of every key among the stored and the
+The current table is a Parquet dataset partitioned by ranges of the last key,
+a number that grows with time (``_bucket = key / span``). A normal delivery
+falls into the latest ranges only: a merge reads those buckets (partition
+pruning keeps the rest unread), picks the winning row of every key among the stored and the
 delivered rows, and rewrites exactly those buckets with dynamic partition
 overwrite. Each key lives in one bucket and each bucket is replaced as a
 whole, so a reader sees every key either before or after the merge. The
 pick is one aggregation keyed on the table key (``max`` of an ordering
 struct), which combines map-side before the shuffle.
 
-Choose ``buckets`` so that a bucket holds on the order of a gigabyte: each
-bucket is written by one task.
+The number of buckets grows with the table. Choose ``span`` so that a bucket
+holds on the order of a gigabyte: each bucket is written by one task. The
+span is stored with the table (``_span``), so a later change of the setting
+doesn't move keys between buckets.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from haulkit.sources.files import read_file_outputs
 
 ORDER = "_order"
 BUCKET = "_bucket"
+SPAN = "_span"
 
 
 def delivery_order(rows: DataFrame, landing: DataFrame) -> DataFrame:
@@ -47,20 +50,23 @@ def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def upsert(spark: SparkSession, root: str, deliveries: DataFrame, landing: DataFrame,
-           keys: list[str], buckets: int = 64) -> DataFrame:
+           keys: list[str], span: int = 1_000_000) -> DataFrame:
     """Merges deliveries into the current table at ``root``. Applying the
-    same deliveries again leaves the table unchanged. Returns the current
-    rows (the delivery columns only)."""
+    same deliveries again leaves the table unchanged. The last of ``keys`` is a
+    whole number; ``span`` counts only when the table is created. Returns the
+    current rows (the delivery columns only)."""
     checkpoint_root(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = delivery_order(deliveries, landing).withColumn(BUCKET, bucket)
     current = read_file_outputs(spark, root)
+    if current is not None and (known := current.select(SPAN).first()):
+        span = known[SPAN]
+    bucket = F.coalesce(F.floor(F.col(keys[-1]) / span), F.lit(-1)).cast("int")
+    incoming = delivery_order(deliveries, landing).withColumns({SPAN: F.lit(span), BUCKET: bucket})
     merged = incoming
     if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        merged = current.join(touched, BUCKET, "left_semi").unionByName(incoming)
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        merged = current.filter(F.col(BUCKET).isin(touched)).unionByName(incoming)
     # Fix the merged rows before the buckets they were read from are replaced.
-    merged = latest_by_key(merged, [*keys, BUCKET]).checkpoint()
-    (merged.repartition(buckets, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
+    merged = latest_by_key(merged, [*keys, SPAN, BUCKET]).checkpoint()
+    (merged.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(SPAN, BUCKET).parquet(root))
     return spark.read.parquet(root).select(*deliveries.columns)

@@ -245,3 +245,19 @@ def test_settings_from_mapping():
     assert s == DEFAULT_DISPATCH
     assert s.cutoff_sites() == {"granite_ridge": 171231003}
     assert s.source_id_sites() == ["copper_bend"]
+
+
+def test_time_text_with_a_line_end_is_no_time(spark):
+    from haulkit.functions import time_of_day
+    df = spark.createDataFrame([("7:5:9",), ("7:5:9\n",)], "t string")
+    assert [r[0] for r in df.select(time_of_day("t")).collect()] == ["07:05:09", None]
+
+
+def test_epoch_text_ignores_the_session_zone(spark):
+    from haulkit.functions import epoch_to_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Fiji")
+    try:  # 02:30 was skipped there on that day
+        assert spark.range(1).select(epoch_to_text(F.lit(1509849000))).first()[0] == "2017-11-05 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -91,13 +91,20 @@ def test_publish_writes_good_tables_then_fails(spark, scratch):
     with pytest.raises(PublishError) as err:
         publish_per_site(spark, {"Good": lambda: good, "Bad": broken}, staging, f"{scratch}/run")
     report = {(r["staging_table"], r["status"]) for r in err.value.report.collect()}
-    assert ("stg_north_pit_Good", "written") in report and ("stg_*_Bad", "failed") in report
+    assert ("stg_red_hill_Bad", "failed") in report
+    assert ("stg_north_pit_Good", "written") in report and ("stg_north_pit_Bad", "failed") in report
     assert staging.read("stg_red_hill_Good").count() == 1
 
     with pytest.raises(PublishError):
         publish_all_or_nothing(spark, {"a": lambda: good, "b": broken}, staging, "stg_x_")
     assert not staging.exists("stg_x_a")
 
+    # This one builds, and fails only when it runs.
+    late = good.withColumn("v", F.raise_error(F.lit("late")).cast("long"))
+    with pytest.raises(PublishError):
+        publish_all_or_nothing(spark, {"a": lambda: good, "b": lambda: late}, staging, "stg_x_")
+    assert not staging.exists("stg_x_a")
+
 
 def test_ingest_fails_when_every_file_is_empty(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
@@ -147,3 +154,44 @@ def test_raw_to_staging_twice_gives_the_same_tables(spark, sf0001, scratch):
                           for name in ("stg_red_hill_Truck_Dumps", "stg_north_pit_Equipment")})
     assert snapshots[0] == snapshots[1]
     assert all(snapshots[0].values())
+
+
+def _one_feed(spark, rows):
+    """Two landed files, their listing and the rows they hold; invented for the test."""
+    files = spark.createDataFrame(
+        [(f"raw/s/{f}.avro", "StdShiftLoads", 10, "north_pit", "2018/01/01") for f in "ab"],
+        "file_path string, source_table string, size_bytes long, site string, slice string")
+    loads = spark.createDataFrame([("north_pit", i, f"raw/s/{f}.avro") for i, f in rows],
+                                  "site string, Id long, source_file string")
+    return files, loads
+
+
+def test_a_file_that_is_now_empty_loses_its_rows(spark, scratch):
+    files, loads = _one_feed(spark, [(1, "a"), (2, "a"), (3, "b")])
+    ingest.ingest_files(spark, files, {"truck_loads": loads}, scratch)
+    ingest.ingest_files(spark, files, {"truck_loads": loads.filter("Id = 3")}, scratch)
+    stored = spark.read.parquet(f"{scratch}/truck_loads")
+    assert [r["Id"] for r in stored.collect()] == [3]
+
+
+def test_a_failing_feed_leaves_the_others_ingested(spark, scratch):
+    files, loads = _one_feed(spark, [(1, "a"), (3, "b")])
+    more = files.withColumns({"source_table": F.lit("StdShiftDumps"), "file_path": F.concat(F.lit("raw/d/"), "file_path")})
+    bad = loads.withColumns({"source_file": F.concat(F.lit("raw/d/"), "source_file"),
+                             "Id": F.when(F.col("Id") > 0, F.raise_error(F.lit("unreadable"))).cast("long")})
+    report = ingest.ingest_files(spark, files.unionByName(more), {"truck_loads": loads, "truck_dumps": bad}, scratch)
+    assert {(r["file_path"][:6], r["status"]) for r in report.collect()} == {("raw/s/", "ingested"), ("raw/d/", "failed")}
+    assert spark.read.parquet(f"{scratch}/truck_loads").count() == 2
+    assert ingest.ingest_log(spark, scratch).count() == 2
+
+
+def test_upsert_keeps_its_layout_and_reads_only_touched_ranges(spark, scratch):
+    from haulkit.plans import upsert
+    landing = spark.createDataFrame([("f1", 1), ("f2", 2)], "file_path string, landed_at long")
+    rows = lambda f, ids: spark.createDataFrame([("s", i, f) for i in ids], "site string, Id long, source_file string")
+    upsert.upsert(spark, scratch, rows("f1", range(100)), landing, ["site", "Id"], span=10)
+    before = {r[0] for r in spark.read.parquet(scratch).select("_metadata.file_path").distinct().collect()}
+    now = upsert.upsert(spark, scratch, rows("f2", [95, 101]), landing, ["site", "Id"], span=1000)
+    after = {r[0] for r in spark.read.parquet(scratch).select("_metadata.file_path").distinct().collect()}
+    assert now.count() == 101 and {r["Id"] for r in now.filter("source_file = 'f2'").collect()} == {95, 101}
+    assert len(before & after) == 9
