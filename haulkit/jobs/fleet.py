@@ -131,6 +131,20 @@ def numeric_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.numeric_code_check(Tables(spark, tables_dir).delay_codes)
 
 
+def unit_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status.unit_reliability(Tables(spark, tables_dir).status_events)
+
+
+def group_monthly_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.group_monthly_production(t.truck_loads, t.cycle_hauls, t.site_lists)
+
+
+def shift_handover_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return checks.shift_handover_gaps(t.shift_log, t.truck_loads, t.status_events)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
@@ -412,3 +426,48 @@ SELECT coalesce(l.site, d.site) AS site, coalesce(l.day, d.day) AS day,
 FROM l FULL OUTER JOIN d ON l.site IS NOT DISTINCT FROM d.site AND l.day IS NOT DISTINCT FROM d.day
   AND l.material IS NOT DISTINCT FROM d.material
 """
+
+UNIT_RELIABILITY_SQL = f"""
+WITH seen AS (
+  SELECT site, {_UNIT} AS equipment, (max("Timestamp" + Duration) - min("Timestamp")) / 3600.0 AS observed
+  FROM status_events WHERE "Timestamp" IS NOT NULL AND Duration >= 0 GROUP BY ALL),
+e AS ({DOWNTIME_EPISODES_SQL}),
+d AS (SELECT site, equipment, count(*) AS failures, sum(episode_end - episode_start) / 3600.0 AS down_hours,
+        max(episode_end - episode_start) / 3600.0 AS longest_hours FROM e GROUP BY ALL)
+SELECT d.site, d.equipment, failures, down_hours, down_hours / failures AS mttr_hours,
+  (observed - down_hours) / failures AS mtbf_hours, longest_hours
+FROM d JOIN seen ON d.site = seen.site AND d.equipment IS NOT DISTINCT FROM seen.equipment
+"""
+
+GROUP_MONTHLY_PRODUCTION_SQL = """
+WITH l AS (
+  SELECT site, date_trunc('month', TRY_CAST(LoadingTimestamp AS TIMESTAMP))::DATE AS month,
+    CASE WHEN IsOre = 1 THEN Tons END AS ore, CASE WHEN IsWaste = 1 THEN Tons END AS waste
+  FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM truck_loads)
+  UNION ALL
+  SELECT site, date_trunc('month', LOAD_START_TIMESTAMP)::DATE,
+    CASE WHEN kind = 'Y' THEN QUANTITY_REPORTING END, CASE WHEN kind = 'N' THEN QUANTITY_REPORTING END
+  FROM (SELECT h.*, (SELECT max(MAT_ORE_FLAG) FROM site_lists s WHERE s.ListName = 'material'
+                     AND s.site = h.site AND s.Id = h.MATERIAL_IDENT) AS kind
+        FROM (SELECT DISTINCT * FROM cycle_hauls) h)),
+b AS (SELECT * FROM l UNION ALL SELECT 'ALL', month, ore, waste FROM l),
+g AS (SELECT site, month, count(*) AS loads, coalesce(sum(ore), 0) AS ore_tons, coalesce(sum(waste), 0) AS waste_tons
+      FROM b WHERE month IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN ore_tons <> 0 THEN waste_tons / ore_tons END AS strip_ratio FROM g
+"""
+
+SHIFT_HANDOVER_GAPS_SQL = """
+WITH g AS (
+  SELECT a.site, a.ShiftId AS shift_before, b.ShiftId AS shift_after, a.SignOffTimestamp AS off, b.SignOnTimestamp AS onn
+  FROM shift_log a JOIN shift_log b ON a.site = b.site AND a.SignOffTimestamp < b.SignOnTimestamp
+    AND b.ShiftId = (SELECT min(ShiftId) FROM shift_log c WHERE c.site = a.site AND c.ShiftId > a.ShiftId)),
+e AS (
+  SELECT DISTINCT * EXCLUDE (source_file) FROM truck_loads),
+s AS (
+  SELECT DISTINCT * EXCLUDE (source_file) FROM status_events),
+t AS (
+  SELECT site, 'load' AS kind, Id AS id, TRY_CAST(FullTimestamp AS TIMESTAMP) AS event_time FROM e
+  UNION ALL SELECT site, 'status', Id, make_timestamp("Timestamp" * 1000000) FROM s)
+SELECT t.site, kind, id, event_time, shift_before, shift_after
+FROM t JOIN g ON t.site = g.site AND event_time >= make_timestamp(off * 1000000) AND event_time < make_timestamp(onn * 1000000)
+"""

@@ -4,10 +4,10 @@ crew rosters and reason-code formats."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulkit.functions import epoch_to_date, is_numeric, parse_time_text
+from haulkit.functions import epoch_to_date, is_numeric, parse_time_text, text_to_timestamp
 from haulkit.operators.cleaning import catalogue_for_sites
 from haulkit.operators.feeds import unique_events
 
@@ -143,3 +143,23 @@ def numeric_code_check(reasons: DataFrame) -> DataFrame:
     """Flags reason codes that are plain digit strings."""
     return reasons.select("site", F.col("FieldId").alias("code"),
                           is_numeric("FieldId").alias("is_numeric"))
+
+
+def shift_handover_gaps(log: DataFrame, loads: DataFrame, status: DataFrame) -> DataFrame:
+    """Loads and status events that fall between one crew's sign-off and the
+    next crew's sign-on. Gaps are cut into hours, so events meet them by an
+    equality join instead of a comparison with every gap of the site."""
+    ids = log.select("site", "ShiftId").distinct().withColumn(
+        "shift_after", F.lead("ShiftId").over(Window.partitionBy("site").orderBy("ShiftId")))
+    off = log.select("site", "ShiftId", F.col("SignOffTimestamp").alias("off"))
+    on = log.select("site", F.col("ShiftId").alias("shift_after"), F.col("SignOnTimestamp").alias("on"))
+    gaps = (off.join(ids, ["site", "ShiftId"]).join(on, ["site", "shift_after"]).filter("off < on").distinct()
+            .withColumnRenamed("ShiftId", "shift_before")
+            .withColumn("hour", F.explode(F.expr("sequence(floor(off / 3600), floor(on / 3600))"))))
+    events = unique_events(loads).select(
+        "site", F.lit("load").alias("kind"), F.col("Id").alias("id"), text_to_timestamp("FullTimestamp").alias("event_time")).unionByName(
+        unique_events(status).select("site", F.lit("status"), F.col("Id"), F.timestamp_seconds("Timestamp")).toDF("site", "kind", "id", "event_time"))
+    events = events.filter("event_time IS NOT NULL").withColumn("hour", F.floor(F.unix_micros("event_time") / 3_600_000_000))
+    return events.join(gaps, ["site", "hour"]).filter(
+        (F.col("event_time") >= F.timestamp_seconds("off")) & (F.col("event_time") < F.timestamp_seconds("on"))).select(
+        "site", "kind", "id", "event_time", "shift_before", "shift_after")

@@ -190,3 +190,25 @@ def material_reconciliation(loads: DataFrame, dumps: DataFrame) -> DataFrame:
                    F.coalesce(loaded["loaded_tons"], F.lit(0.0)).alias("loaded_tons"),
                    F.coalesce(dumped["dumped_tons"], F.lit(0.0)).alias("dumped_tons"))
     return out.withColumn("difference", F.col("loaded_tons") - F.col("dumped_tons"))
+
+
+def group_monthly_production(loads: DataFrame, hauls: DataFrame, lists: DataFrame) -> DataFrame:
+    """Monthly ore and waste tonnes per site of both fleet systems, and of all
+    sites together (site ``ALL``)."""
+    dispatch = unique_events(loads).select(
+        "site", F.trunc(parse_time_text("LoadingTimestamp").cast("date"), "month").alias("month"),
+        F.when(F.col("IsOre") == 1, F.col("Tons")).alias("ore"), F.when(F.col("IsWaste") == 1, F.col("Tons")).alias("waste"))
+    kinds = lists.filter("ListName = 'material'").groupBy("site", F.col("Id").alias("MATERIAL_IDENT")).agg(
+        F.bool_or(F.col("MAT_ORE_FLAG") == "Y").alias("is_ore"), F.bool_or(F.col("MAT_ORE_FLAG") == "N").alias("is_waste"))
+    ore = F.coalesce("is_ore", F.lit(False))
+    cycle = hauls.distinct().join(kinds, ["site", "MATERIAL_IDENT"], "left").select(
+        "site", F.trunc(F.col("LOAD_START_TIMESTAMP").cast("date"), "month").alias("month"),
+        F.when(ore, F.col("QUANTITY_REPORTING")).alias("ore"),
+        F.when(~ore & F.col("is_waste"), F.col("QUANTITY_REPORTING")).alias("waste"))
+    by_site = dispatch.unionByName(cycle).filter("month IS NOT NULL").groupBy("site", "month").agg(
+        F.count(F.lit(1)).alias("loads"), F.coalesce(F.sum("ore"), F.lit(0.0)).alias("ore_tons"),
+        F.coalesce(F.sum("waste"), F.lit(0.0)).alias("waste_tons"))
+    group = by_site.groupBy(F.lit("ALL").alias("site"), "month").agg(
+        *(F.sum(c).alias(c) for c in ("loads", "ore_tons", "waste_tons")))
+    return by_site.unionByName(group).withColumn(
+        "strip_ratio", F.when(F.col("ore_tons") != 0, F.col("waste_tons") / F.col("ore_tons")))

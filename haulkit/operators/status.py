@@ -226,3 +226,18 @@ def inactive_units_reporting(catalogue: DataFrame, status: DataFrame) -> DataFra
             .agg(F.sum("events").alias("events"), F.max("_last").alias("_last"))
             .select("site", "equipment_id", "plant_no", "events",
                     F.timestamp_seconds("_last").alias("last_report")))
+
+
+def unit_reliability(status: DataFrame) -> DataFrame:
+    """Mean time between failures and to repair per unit with a failure, from its
+    merged downtime episodes and the time between its first and last status."""
+    seen = with_unit(status.filter("Timestamp IS NOT NULL AND Duration >= 0")).groupBy(*_UNIT).agg(
+        ((F.max(F.col("Timestamp") + F.col("Duration")) - F.min("Timestamp")) / 3600).alias("observed"))
+    hours = (F.col("episode_end") - F.col("episode_start")) / 3600
+    down = downtime_episodes(status).groupBy(*_UNIT).agg(
+        F.count(F.lit(1)).alias("failures"), (F.sum(F.col("episode_end") - F.col("episode_start")) / 3600).alias("down_hours"),
+        F.max(hours).alias("longest_hours"))
+    joined = down.join(seen, (down["site"].eqNullSafe(seen["site"])) & (down["equipment"].eqNullSafe(seen["equipment"])))
+    return joined.select(
+        down["site"], down["equipment"], "failures", "down_hours", (F.col("down_hours") / F.col("failures")).alias("mttr_hours"),
+        ((F.col("observed") - F.col("down_hours")) / F.col("failures")).alias("mtbf_hours"), "longest_hours")

@@ -11,7 +11,7 @@ NAMES = [
     "inactive_units_reporting", "orphan_loads_dumps", "duplicate_rows_report",
     "late_rows_report", "catalogue_match_summary", "shift_calendar_coverage",
     "crew_attribution_check", "numeric_code_check", "payload_compliance",
-    "material_reconciliation",
+    "material_reconciliation", "unit_reliability", "group_monthly_production", "shift_handover_gaps",
 ]
 
 
