@@ -88,8 +88,9 @@ def _symbols(window: int):
     return run
 
 
-def _windows(window: int, marks):
-    """Start and hash of each window that has no settled symbol of one document alone."""
+def _windows(window: int, marks, repeated=None):
+    """Start and hash of each window that has no settled symbol of one document alone,
+    and, if these are known by now, whose hash is marked as ``repeated``."""
     def run(batches):
         shared = marks.value
         for batch in batches:
@@ -107,8 +108,12 @@ def _windows(window: int, marks):
                 text = np.searchsorted(at, start, "right") - 1
                 inside = start + window <= at[text + 1]
                 start, text = start[inside], text[inside]
+                name = rolling(words, window)[start]
+                if repeated:
+                    kept = marked(repeated.value, name)
+                    start, text, name = start[kept], text[kept], name[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rolling(words, window)[start].view(np.int64)), pa.array(ids[row + text]),
+                    [pa.array(name.view(np.int64)), pa.array(ids[row + text]),
                      pa.array(keys[row + text]), pa.array((start - at[text]).astype(np.int32))],
                     names=["window", "__doc", "__row", "at"])
     return run
@@ -153,8 +158,11 @@ def drop_long_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     symbols = keyed.select("__doc", "__text").mapInArrow(_symbols(window), "symbol long, doc long")
     shared = symbols.groupBy("symbol").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
     marks = mark(shared, "symbol", FILTER_BITS)
-    windows = stored(keyed.mapInArrow(_windows(window, marks), "window long, __doc long, __row long, at int"), "windows")
-    first = windows.groupBy("window").agg(F.min("__doc").alias("first"), F.max("__doc").alias("last")).filter("first < last")
+    columns = "window long, __doc long, __row long, at int"
+    first = stored(keyed.mapInArrow(_windows(window, marks), columns).groupBy("window")
+                   .agg(F.min("__doc").alias("first"), F.max("__doc").alias("last")).filter("first < last"), "windows")
+    # Hashing the texts again is cheaper than keeping and shuffling windows that don't recur.
+    windows = keyed.mapInArrow(_windows(window, marks, mark(first, "window", FILTER_BITS)), columns)
     starts = (windows.join(first.select("window", "first"), "window").filter("__doc > first")
               .groupBy("__doc", "__row").agg(F.collect_set("at").alias("__starts")))
     kept = [c for c in docs.columns if c.lower() not in ("text", "n_words", "n_removed")]
