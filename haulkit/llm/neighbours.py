@@ -13,7 +13,7 @@ computed from the original vectors in double precision.
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,7 @@ class Tree:
     children: list
     longest: float
     leaves: int = 0
+    sizes: list = field(default_factory=lambda: [0])  # fitted vectors in each leaf, from leaf 1
 
     @classmethod
     def fit(cls, vectors: np.ndarray, longest: float, branches: int = 16, leaf_rows: int = 100, seed: int = 7) -> "Tree":
@@ -65,6 +66,7 @@ class Tree:
                 child = self._grow(part, branches, leaf_rows, rng)
             else:
                 self.leaves += 1
+                self.sizes.append(len(part))
                 child = -self.leaves
             self.children[node].append(child)
         return node
@@ -88,14 +90,15 @@ class Tree:
                     todo.append((child, part))
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, closest branch first."""
+    def visits(self, query: np.ndarray, most: int, least_rows: int = 0) -> list[int]:
+        """The first ``most`` leaves, closest branch first, and more until they hold ``least_rows`` fitted vectors."""
         q = np.append(query * (self.longest / np.sqrt((query ** 2).sum())), 0.0)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue, found, rows = [(0.0, 0)], [], 0
+        while queue and (len(found) < most or rows < least_rows):
             _, node = heapq.heappop(queue)
             if node < 0:
                 found.append(-node)
+                rows += self.sizes[-node]
                 continue
             for away, child in zip(((self.centres[node] - q) ** 2).sum(1).tolist(), self.children[node]):
                 heapq.heappush(queue, (away, child))
@@ -128,11 +131,11 @@ def _leaves(tree):
     return run
 
 
-def _visits(tree, most: int):
+def _visits(tree, most: int, least_rows: int):
     def run(batches):
         for batch in batches:
             yield batch.append_column("leaves", pa.array(
-                [tree.value.visits(q, most) for q in _matrix(batch.column("vector"))], pa.list_(pa.int64())))
+                [tree.value.visits(q, most, least_rows) for q in _matrix(batch.column("vector"))], pa.list_(pa.int64())))
     return run
 
 
@@ -203,7 +206,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     placed = stored(index.mapInArrow(_leaves(shared), "vec_id long, vector array<float>, leaf long"), "leaves")
     distinct = asked.groupBy("same").agg(F.first("vector").alias("vector"))
-    visits = stored(distinct.mapInArrow(_visits(shared, most), "same long, vector array<float>, leaves array<long>")
+    visits = stored(distinct.mapInArrow(_visits(shared, most, k + 1), "same long, vector array<float>, leaves array<long>")
                     .select("same", "vector", F.explode("leaves").alias("leaf")), "visits")
     pairs = _blocks(placed, BLOCK_ROWS, "rows", "vec_id", "vector").join(_blocks(visits, BLOCK_QUERIES, "asked", "same", "vector"), "leaf")
     found = pairs.select("rows", "asked").mapInArrow(_nearest(k + 1), "same long, vec_id long, score double")

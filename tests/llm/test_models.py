@@ -68,6 +68,15 @@ def test_neighbours_against_brute_force(spark):
     assert nearest(table.limit(0), table).count() == 0
 
 
+def test_search_opens_enough_leaves_for_full_lists(spark):
+    rng = np.random.default_rng(4)
+    # One crowded spot, whose own neighbours set the visits, and many lone vectors far from it.
+    x = np.vstack([rng.normal(0, 0.01, (900, 6)) + 5, rng.normal(0, 1, (30, 6)) * 20])
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<float>")
+    lists = nearest(table, table.filter("vec_id >= 890"), k=20, recall=0.5).groupBy("query_id").count().collect()
+    assert len(lists) == 40 and {r["count"] for r in lists} == {20}
+
+
 def test_shards_are_even_and_keep_copies_together(docs_of):
     rows = [(i, f"copy {i % 40}" if i < 200 else f"own {i}") for i in range(500)] + [(None, None), (1, "copy 1")]
     shards = shard_documents(docs_of(rows), 8).toPandas()
