@@ -40,50 +40,45 @@ def predecessor_links(loads: DataFrame, dumps: DataFrame) -> DataFrame:
         j.select("site", "id", F.col("_kid").alias("pred")))
 
 
-def rank_chains(spark: SparkSession, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def rank_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Chain head and position of every node of ``(site, id, pred)``.
     Nodes that reach no head (on or behind a cycle) get NULLs.
 
-    Heads never move, so only the other nodes probe the lookup in each
-    round; the lookup is keyed on the node id, which is never NULL.
+    A node that points to its head is finished: it stays in the lookup for
+    those that still point to it, but takes part in no further round. The
+    lookup is keyed on the node id, which is never NULL.
     """
     checkpoint_root(spark)
     heads = links.filter(F.col("pred").isNull()).select(
-        "site", "id", F.lit(None).cast("long").alias("jump"), F.lit(0).cast("long").alias("dist"))
-    heads = heads.checkpoint()
-    state = links.filter(F.col("pred").isNotNull()).select(
+        "site", "id", F.lit(None).cast("long").alias("jump"), F.lit(0).cast("long").alias("dist")).checkpoint()
+    active = links.filter(F.col("pred").isNotNull()).select(
         "site", "id", F.col("pred").alias("jump"), F.lit(1).cast("long").alias("dist")).checkpoint()
+    finished, settled = heads.select("site", "id", "jump", "dist", F.lit(True).alias("_reached")), heads
 
-    def lookup_of(nodes: DataFrame) -> DataFrame:
-        return nodes.unionByName(heads).select(
+    before = None
+    while True:
+        look = active.unionByName(settled).select(
             F.col("site").alias("_s"), F.col("id").alias("_id"), F.col("jump").alias("_jump"),
             F.col("dist").alias("_dist"))
-
-    unresolved = None
-    for _ in range(max_rounds):
-        look = lookup_of(state)
-        j = state.join(look, (state["site"] == look["_s"]) & (state["jump"] == look["_id"]), "left")
-        # A node whose target is a head (the target has no jump) is resolved.
+        j = active.join(look, (active["site"] == look["_s"]) & (active["jump"] == look["_id"]), "left")
         moving = F.col("_jump").isNotNull()
         state = j.select(
-            "site", "id",
-            F.when(moving, F.col("_jump")).otherwise(F.col("jump")).alias("jump"),
+            "site", "id", F.coalesce("_jump", "jump").alias("jump"),
             F.when(moving, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
-            moving.alias("_moving")).checkpoint()
-        left = state.filter("_moving").count()
-        state = state.drop("_moving")
-        if left == 0 or (unresolved is not None and left >= unresolved):
+            moving.alias("_moving"), F.col("_id").isNotNull().alias("_reached")).checkpoint()
+        done = state.filter("not _moving").drop("_moving")
+        finished, settled = finished.unionByName(done), settled.unionByName(done.drop("_reached"))
+        active = state.filter("_moving").drop("_moving", "_reached")
+        left = active.count()
+        # Each round finishes some node of every open chain; what no longer shrinks is cyclic.
+        if left in (0, before):
             break
-        unresolved = left
-    look = lookup_of(state)
-    j = state.join(look, (state["site"] == look["_s"]) & (state["jump"] == look["_id"]), "left")
-    head_reached = look["_id"].isNotNull() & look["_jump"].isNull()
-    ranked = j.select(
+        before = left
+    ranked = finished.unionByName(active.withColumn("_reached", F.lit(False)))
+    return ranked.select(
         "site", F.col("id").alias("load_id"),
-        F.when(head_reached, F.col("jump")).alias("chain_head_id"),
-        F.when(head_reached, F.col("dist") + 1).cast("long").alias("position"))
-    return heads.select("site", F.col("id").alias("load_id"), F.col("id").alias("chain_head_id"),
-                        F.lit(1).cast("long").alias("position")).unionByName(ranked)
+        F.when(F.col("_reached"), F.coalesce("jump", "id")).alias("chain_head_id"),
+        F.when(F.col("_reached"), F.col("dist") + 1).cast("long").alias("position"))
 
 
 def truck_chain_order(spark: SparkSession, loads: DataFrame, dumps: DataFrame) -> DataFrame:
