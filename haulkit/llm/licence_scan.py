@@ -1,19 +1,24 @@
 """Licence notices in documents, recognised by conditional compression.
 
 A text that says what a template says becomes much smaller when the compressor
-already knows the template. Each candidate line is compressed with every template as
-a raw dictionary and templates are ranked by the bytes they save. The winner is
-confirmed by its words: the line must hold them but for a few, and those that
-differ are reported, so that a changed version number or clause is seen.
-
-Many documents repeat the same notice, so each distinct line is compressed once.
+already knows the template. A document is cut into overlapping blocks, somewhat longer
+than the template, and blocks that hold most of its words are aligned with it. The passage found is
+compressed with the template as a raw dictionary. Where several templates fit a passage, their
+words decide, then the bytes they save. Words that differ are reported, so that a
+changed version number or clause is seen.
+
+Blocks run over line ends, so wrapped notices and whole licence texts are
+found as well as short notices within long lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -33,58 +38,161 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
 }
-#: Lines without any of these words aren't notices.
+#: Lines with any of these words are listed even if they follow no template.
 MARKERS = r"(?i)licen[cs]|copyright|copyleft|public domain|all rights reserved|creative commons"
-
-
-def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())
+WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+#: Bytes that aren't ASCII letters or digits become spaces.
+SPACED = bytes(b if b < 128 and chr(b).isalnum() else 32 for b in range(256))
+#: In an alignment, a shared word outweighs this many foreign words in between.
+GAP = 8
+_ONE = 1 << 32
+
+
+def align(own: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
+    """How many words of ``own`` stand in order in the best part of ``text``, and where that begins and ends."""
+    whole = text.tobytes().find(own.tobytes())
+    if whole >= 0 and whole % own.itemsize == 0:
+        return len(own), whole // own.itemsize, whole // own.itemsize + len(own)
+    # Each cell holds the score of the best part that ends there, times 2**32, plus its start.
+    fresh = np.arange(len(text) + 1)
+    gaps = fresh * _ONE
+    best = fresh.copy()
+    for word in own:
+        best[1:] = np.maximum(best[1:], np.where(text == word, best[:-1] + GAP * _ONE, 0))
+        best = np.maximum(np.maximum.accumulate(best + gaps) - gaps, fresh)
+    end = int(best.argmax())
+    score, start = divmod(int(best[end]), _ONE)
+    return (score + end - start) // (GAP + 1), start, end
+
+
+@lru_cache(4096)
+def _compressor(template: str | None) -> zstandard.ZstdCompressor:
+    known = template and zstandard.ZstdCompressionDict(template.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=19, dict_data=known or None)
+
+
+@lru_cache(1 << 16)
+def saved_by(template: str, passage: str) -> float:
+    """Part of the compressed bytes of ``passage`` that knowing ``template`` saves."""
+    data = passage.lower().encode()
+    return 1 - len(_compressor(template).compress(data)) / len(_compressor(None).compress(data))
 
 
 class Scanner:
-    """Finds the template that a notice follows."""
-
-    def __init__(self, templates: dict[str, str], least_shared: float = 0.75):
-        self.plain = zstandard.ZstdCompressor(level=19)
-        self.known = {name: (_words(text), zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates.items()}
-        self.least_shared = least_shared
-
-    def scan(self, line: str) -> tuple[str | None, float, bool, str]:
-        """Template or None, part of the bytes saved by it, whether all its words are there in order, and what differs."""
-        data, words = line.lower().encode(), _words(line)
-        alone = len(self.plain.compress(data))
-        saved = {name: 1 - len(c.compress(data)) / alone for name, (_, c) in self.known.items()}
-        best = None
-        # Templates that save nearly as much as the first are told apart by their words.
-        for name in sorted(saved, key=lambda n: (-saved[n], n))[:3]:
-            own = self.known[name][0]
-            steps = SequenceMatcher(None, own, words, autojunk=False).get_opcodes()
-            shared = sum(b - a for kind, a, b, _, _ in steps if kind == "equal") / max(1, len(own))
-            steps = [s for s in steps if s[0] != "equal" and s[1:3] not in ((0, 0), (len(own), len(own)))]
-            told = "; ".join(f"{' '.join(own[a:b])} > {' '.join(words[c:d])}" for _, a, b, c, d in steps)
-            if saved[name] > 0 and shared >= self.least_shared and (best is None or shared > best[0]):
-                best = shared, name, saved[name], not steps, told
-        return best[1:] if best else (None, max(saved.values()), False, "")
-
-
-def scan_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """One row for each line of ``docs`` that mentions a licence: ``doc_id``, ``line`` (from 0), ``notice``,
-    ``licence`` (name of the template or null), ``saved`` (part of the bytes it saves), ``exact`` and ``differences``.
-
-    ``exact`` says that the template's words stand in the line without a gap; other words may surround them.
-    Null and empty texts have no such line.
+    """Finds the passages of a text that follow a template."""
+
+    def __init__(self, templates: dict[str, str | tuple[str, ...]], least_shared: float = 0.75):
+        self.known = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self.words = [WORD.findall(text.lower()) for _, text in self.known]
+        self.ids = {w: i for i, w in enumerate(dict.fromkeys(w for words in self.words for w in words), 1)}
+        self.own = [np.array([self.ids[w] for w in words]) for words in self.words]
+        self.counts = np.array([np.bincount(own, minlength=len(self.ids) + 1) for own in self.own])
+        self.need = np.array([max(1, int(np.ceil(least_shared * len(own)))) for own in self.own])
+        # A passage must hold one of the words that fewest licences share, such as the licence's name.
+        licences = Counter(w for _, w in {(name, w) for (name, _), words in zip(self.known, self.words) for w in words})
+        # Words that splitting at all but ASCII letters and digits finds; others are taken to be everywhere.
+        self.plain = {w.encode(): i for w, i in self.ids.items() if w.isascii() and w.isalnum()}
+        self.other = [i for w, i in self.ids.items() if w.encode() not in self.plain]
+        self.telling = []
+        for words in self.words:
+            named = [w for w in words if w.isalpha()] or words
+            least = min(licences[w] for w in named)
+            self.telling.append([self.ids[w] for w in named if licences[w] == least])
+
+    def _passages(self, t: int, text: np.ndarray):
+        """``(shared words, start, end)`` of all passages of ``text`` that follow template ``t``."""
+        own, need, counts = self.own[t], self.need[t], self.counts[t]
+        # Passages up to ``step`` words long lie in one of the blocks as a whole.
+        step = len(own) + max(16, len(own) // 4)
+        held = np.bincount(np.flatnonzero(counts[text]) // step, minlength=-(-len(text) // step) + 1)
+        for at in (np.flatnonzero(held[:-1] + held[1:] >= need) * step).tolist():
+            block = text[at:at + 2 * step].copy()
+            while np.minimum(np.bincount(block, minlength=len(counts)), counts).sum() >= need:
+                shared, start, end = align(own, block)
+                if shared < need:
+                    break
+                if np.isin(self.telling[t], block[start:end]).any():
+                    yield shared, at + start, at + end
+                block[start:end] = 0
+
+    def scan(self, text: str, marked: bool = True) -> list[tuple[int, str, str | None, float, bool, str]]:
+        """Line, passage, template or None, part of the bytes saved by it, whether all its words are there in order, and what differs.
+
+        ``marked`` says whether any line of the text has a marker word.
+        """
+        count = Counter(filter(self.plain.__contains__, text.lower().encode().translate(SPACED).split()))
+        there = [self.plain[w] for w in count] + self.other
+        most = np.array([*count.values(), *[len(text)] * len(self.other)], np.int64)
+        likely = np.flatnonzero(np.minimum(self.counts[:, there], most).sum(1) >= self.need)
+        found, taken, out = [], [], []
+        if len(likely):
+            # Lower case can change a text's length, so places are taken from the text itself.
+            places = [m.span() for m in WORD.finditer(text)]
+            words = [text[a:b].lower() for a, b in places]
+            ids = np.array([self.ids.get(w, 0) for w in words], np.int64)
+            for t in likely.tolist():
+                for shared, a, b in self._passages(t, ids):
+                    score = GAP * (2 * shared - len(self.own[t])) - (b - a - shared)
+                    found.append((-score, -saved_by(self.known[t][1], text[places[a][0]:places[b - 1][1]]), t, a, b, shared))
+        for _, _, t, a, b, shared in sorted(found):
+            if any(a < d and c < b for c, d in taken):
+                continue
+            taken.append((a, b))
+            own = self.words[t]
+            exact = shared == b - a == len(own)
+            told = ""
+            if not exact:
+                # Words of the same line that stand in place of the template's first or last ones belong to the passage.
+                same = [s for s in SequenceMatcher(None, own, words[a:b], autojunk=False).get_matching_blocks() if s.size]
+                for _ in range(same[0].a):
+                    a -= a > 0 and "\n" not in text[places[a - 1][1]:places[a][0]]
+                for _ in range(len(own) - same[-1].a - same[-1].size):
+                    b += b < len(words) and "\n" not in text[places[b - 1][1]:places[b][0]]
+                steps = SequenceMatcher(None, own, words[a:b], autojunk=False).get_opcodes()
+                told = "; ".join(f"{' '.join(own[i:j])} > {' '.join(words[a + k:a + m])}" for kind, i, j, k, m in steps if kind != "equal")
+            out.append((a, self._row(text, places[a][0], places[b - 1][1], *self.known[t], exact, told)))
+        out = [row for _, row in sorted(out, key=lambda x: x[0])]
+        return sorted(out + (self._mentions(text, out) if marked else []), key=lambda r: r[0])
+
+    @staticmethod
+    def _row(text, start, end, name, template, exact, told):
+        # Punctuation next to the passage belongs to it.
+        start -= len(re.search(r"\S{0,9}\Z", text[max(0, start - 9):start])[0])
+        end += len(re.match(r"\S{0,9}", text[end:end + 9])[0])
+        notice = text[start:end]
+        return text.count("\n", 0, start), notice, name, saved_by(template, notice), exact, told
+
+    def _mentions(self, text, found):
+        """Lines with a marker word that no passage found touches."""
+        covered = {line + i for line, notice, *_ in found for i in range(notice.count("\n") + 1)}
+        out = []
+        for i, line in enumerate(text.split("\n")):
+            mark = i not in covered and re.search(MARKERS, line, re.ASCII)
+            if mark:
+                near = line[max(0, mark.start() - 200):mark.end() + 200]
+                out.append((i, line, None, max(saved_by(template, near) for _, template in self.known), False, ""))
+        return out
+
+
+def scan_licences(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
+    """One row for each licence notice in ``docs``: ``doc_id``, ``line`` where it begins (from 0), ``notice``,
+    ``licence`` (name of the template), ``saved`` (part of the bytes it saves), ``exact`` and ``differences``.
+
+    ``exact`` says that the template's words stand in the notice without a gap. Other lines that
+    mention a licence have a row with the whole line as ``notice`` and null as ``licence``.
+    Null and empty texts have no rows.
     """
     def run(batches):
         scanner = Scanner(templates)
         for batch in batches:
-            found = zip(*map(scanner.scan, batch.column("notice").to_pylist())) if batch.num_rows else [[]] * 4
-            kinds = (pa.string(), pa.float64(), pa.bool_(), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("notice"), *(pa.array(list(x), t) for x, t in zip(found, kinds))],
-                                             names=["notice", "licence", "saved", "exact", "differences"])
-
-    lines = (docs.select("doc_id", "text").filter(F.col("text").rlike(MARKERS))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice")).filter(F.col("notice").rlike(MARKERS)))
-    scanned = lines.select("notice").distinct().mapInArrow(
-        run, "notice string, licence string, saved double, exact boolean, differences string")
-    return lines.join(scanned, "notice").select("doc_id", "line", "notice", "licence", "saved", "exact", "differences")
+            texts, marked = batch.column("text").to_pylist(), batch.column("marked").to_pylist()
+            found = [(i, *row) for i, (text, mark) in enumerate(zip(texts, marked)) for row in scanner.scan(text, mark)]
+            rows, *columns = zip(*found) if found else [()] * 7
+            kinds = (pa.int32(), pa.string(), pa.string(), pa.float64(), pa.bool_(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(x, t) for x, t in zip(columns, kinds))],
+                names=["doc_id", "line", "notice", "licence", "saved", "exact", "differences"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.filter("text <> ''").select("doc_id", "text", F.col("text").rlike(MARKERS).alias("marked")).mapInArrow(
+        run, f"doc_id {kind}, line int, notice string, licence string, saved double, exact boolean, differences string")

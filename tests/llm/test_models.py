@@ -119,3 +119,10 @@ def test_licence_wording(docs_of):
     text = "Intro\nReleased under the MIT License.\nLicensed under the Apache License, Version 1.1.\nCopyright of nobody"
     got = {r.line: (r.licence, r.exact, r.differences) for r in scan_licences(docs_of([(1, text), (2, None), (3, "")])).collect()}
     assert got == {1: ("MIT", True, ""), 2: ("Apache-2.0", False, "2.0 > 1.1"), 3: (None, False, "")}
+
+
+def test_licence_notices_within_long_lines(docs_of):
+    filler = [f"word{i}" for i in range(3000)]
+    line = " ".join([*filler[:1000], "Released under the MIT License.", *filler[1000:], "Licensed under CC BY-NC 4.0.", *filler])
+    got = [(r.doc_id, r.line, r.notice, r.licence, r.exact) for r in scan_licences(docs_of([(1, "first\n" + line)])).collect()]
+    assert got == [(1, 1, "Released under the MIT License.", "MIT", True), (1, 1, "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", True)]
