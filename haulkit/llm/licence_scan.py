@@ -14,9 +14,11 @@ found as well as short notices within long lines.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +26,47 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Customary short notices by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Released under the 3-Clause BSD License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC0-1.0": "Released into the public domain under CC0 1.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
+_GNU = "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation, "
+_LATER = "either version {0} of the License, or (at your option) any later version."
+_CC = "This work is licensed under a Creative Commons {0} 4.0 International License."
+#: Customary notices and headers by SPDX identifier.
+NOTICES = {
+    "AGPL-3.0": (_GNU.format("program", "Affero General Public License") + _LATER.format(3),
+                 "This work is licensed under the GNU Affero General Public License, version 3."),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+                   "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+                   'applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
+                   "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+                   "governing permissions and limitations under the License."),
+    "BSD-2-Clause": ("Released under the 2-Clause BSD License.",),
+    "BSD-3-Clause": ("Released under the 3-Clause BSD License.",),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.", _CC.format("Attribution")),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", _CC.format("Attribution-NonCommercial")),
+    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0.", _CC.format("Attribution-NonCommercial-NoDerivatives")),
+    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.", _CC.format("Attribution-NonCommercial-ShareAlike")),
+    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.", _CC.format("Attribution-NoDerivatives")),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", _CC.format("Attribution-ShareAlike")),
+    "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
+                _GNU.format("program", "General Public License") + _LATER.format(2)),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
+                _GNU.format("program", "General Public License") + _LATER.format(3)),
+    "ISC": ("Released under the ISC License.",),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 _GNU.format("library", "Lesser General Public License") + _LATER.format(2.1)),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",
+                 _GNU.format("library", "Lesser General Public License") + _LATER.format(3)),
+    "MIT": ("Released under the MIT License.",),
+    "MPL-2.0": ("This work is subject to the terms of the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 }
+#: Whole licence texts, one file for each identifier.
+TEXTS = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files("haulkit.llm").joinpath("licences").iterdir()}
+TEMPLATES = {name: (*NOTICES.get(name, ()), *([TEXTS[name]] if name in TEXTS else [])) for name in sorted({*NOTICES, *TEXTS})}
+#: A tag that names its licence itself, alone or in an expression.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.IGNORECASE)
 #: Lines with any of these words are listed even if they follow no template.
 MARKERS = r"(?i)licen[cs]|copyright|copyleft|public domain|all rights reserved|creative commons"
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
@@ -124,8 +153,9 @@ class Scanner:
         there = [self.plain[w] for w in count] + self.other
         most = np.array([*count.values(), *[len(text)] * len(self.other)], np.int64)
         likely = np.flatnonzero(np.minimum(self.counts[:, there], most).sum(1) >= self.need)
+        tags = list(TAG.finditer(text)) if marked else []
         found, taken, out = [], [], []
-        if len(likely):
+        if len(likely) or tags:
             # Lower case can change a text's length, so places are taken from the text itself.
             places = [m.span() for m in WORD.finditer(text)]
             words = [text[a:b].lower() for a, b in places]
@@ -134,6 +164,10 @@ class Scanner:
                 for shared, a, b in self._passages(t, ids):
                     score = GAP * (2 * shared - len(self.own[t])) - (b - a - shared)
                     found.append((-score, -saved_by(self.known[t][1], text[places[a][0]:places[b - 1][1]]), t, a, b, shared))
+        for tag in tags:
+            a, b = (bisect_left(places, (at, at)) for at in tag.span())
+            taken.append((a, b))
+            out.append((a, self._row(text, *tag.span(), tag[1], tag[0], True, "")))
         for _, _, t, a, b, shared in sorted(found):
             if any(a < d and c < b for c, d in taken):
                 continue
@@ -176,7 +210,7 @@ class Scanner:
 
 def scan_licences(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """One row for each licence notice in ``docs``: ``doc_id``, ``line`` where it begins (from 0), ``notice``,
-    ``licence`` (name of the template), ``saved`` (part of the bytes it saves), ``exact`` and ``differences``.
+    ``licence`` (name of the template, or what an SPDX tag says), ``saved`` (part of the bytes it saves), ``exact`` and ``differences``.
 
     ``exact`` says that the template's words stand in the notice without a gap. Other lines that
     mention a licence have a row with the whole line as ``notice`` and null as ``licence``.

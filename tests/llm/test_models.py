@@ -1,11 +1,12 @@
 """Search, packing, shards, URL trust, quality and licences."""
 
 import os
+import textwrap
 
 import numpy as np
 import pytest
 
-from haulkit.llm.licence_scan import scan_licences
+from haulkit.llm.licence_scan import TEMPLATES, scan_licences
 from haulkit.llm.neighbours import nearest
 from haulkit.llm.packing import pack_documents, sequences
 from haulkit.llm.quality import score_quality, train
@@ -126,3 +127,17 @@ def test_licence_notices_within_long_lines(docs_of):
     line = " ".join([*filler[:1000], "Released under the MIT License.", *filler[1000:], "Licensed under CC BY-NC 4.0.", *filler])
     got = [(r.doc_id, r.line, r.notice, r.licence, r.exact) for r in scan_licences(docs_of([(1, "first\n" + line)])).collect()]
     assert got == [(1, 1, "Released under the MIT License.", "MIT", True), (1, 1, "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", True)]
+
+
+def test_whole_licence_texts_headers_and_tags(docs_of):
+    texts = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    # Headers wrapped as comments, as they stand in source files.
+    rows = [(i, "Intro\n" + "\n".join("# " + part for part in textwrap.wrap(text, 60))) for i, (_, text) in enumerate(texts)]
+    rows += [(100, "// SPDX-License-Identifier: MIT OR Apache-2.0\ncode"),
+             (101, "It is licensed under a Creative Commons Attribution 4.0 International License, as agreed."),
+             (102, "Released under the Unknown License")]
+    got = {}
+    for r in scan_licences(docs_of(rows)).collect():
+        got.setdefault(r.doc_id, []).append((r.line, r.licence))
+    assert got == {i: [(1, name)] for i, (name, _) in enumerate(texts)} | {
+        100: [(0, "MIT OR Apache-2.0")], 101: [(0, "CC-BY-4.0")], 102: [(0, None)]}
