@@ -3,7 +3,8 @@
 Rules name hosts and paths that are allowed or blocked. Where no rule fits, the link
 graph decides: trust spreads from allowed hosts along their links (personalised
 PageRank), distrust from blocked hosts against the links, to those who point at
-them. A host is blocked when distrust makes up too large a part of both.
+them. A host is blocked when distrust makes up too large a part of both. Hosts that
+are only named, and the domains above a host, pass both on though they have no pages.
 
 Only pairs of hosts are shuffled, added up before that, so a host with very
 many pages weighs no more than any other.
@@ -21,6 +22,8 @@ from haulkit.llm.storage import stored
 
 #: Host names as they stand in links, addresses and notices of a page.
 HOST_NAME = r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+#: Domains such as co.uk, whose subdomains have nothing to do with each other.
+SHARED_DOMAIN = r"^(com?|org?|net?|ac|edu|gov?|gob|mil)\.[a-z]{2}$"
 
 
 def host_of(url: Column) -> Column:
@@ -61,12 +64,24 @@ def _shares(links: DataFrame, source: str, target: str) -> DataFrame:
     return links.join(out, source).select(F.col(source).alias("source"), F.col(target).alias("target"), (1 / F.col("n")).alias("share"))
 
 
+def _domains(hosts: DataFrame) -> DataFrame:
+    """``(host, to)``: every host with the domain above it, that one with the next, and so on, down to two labels."""
+    # A real name has at most 253 characters; a port may follow. Addresses of digits have no domain.
+    name = F.when(F.length("host") <= 260, F.regexp_extract("host", r"^((?:[^.:]+\.)+[^.:\d][^.:]*)(?::\d*)?$", 1))
+    labels = hosts.select("host", F.split(name, r"\.").alias("labels")).filter("size(labels) > 1")
+    above = F.expr("transform(sequence(1, size(labels) - 1), i -> array_join(slice(labels, i, size(labels)), '.'))")
+    chain = F.array_distinct(F.concat(F.array("host"), F.filter(above, lambda x: ~x.rlike(SHARED_DOMAIN))))
+    return (labels.select(chain.alias("chain")).filter("size(chain) > 1")
+            .select(F.explode(F.expr("arrays_zip(slice(chain, 1, size(chain) - 1), slice(chain, 2, size(chain) - 1))")).alias("pair"))
+            .select(F.col("pair")["0"].alias("host"), F.col("pair")["1"].alias("to")))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], rounds: int = 6, damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for each row of ``pages``.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``. A host links to the known hosts its
-    pages name and to its parent domain. Hosts with pages under a rule are seeds,
-    by the share of their pages. Without a rule, a page is blocked if distrust is over
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``. A host links to the hosts its
+    pages name, and each domain and the one above it link to each other. Hosts with pages under a rule are seeds,
+    by the share of their pages; so are hosts without pages that a rule covers as a whole. Without a rule, a page is blocked if distrust is over
     ``threshold`` of its host's trust and distrust, and allowed otherwise, so
     also where neither reaches. A url that is null or has no host is judged like a host of its own.
     """
@@ -78,15 +93,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], rounds: int = 6, damping
     hosts = seen.groupBy("host").agg(F.count("*").alias("pages"), *(
         F.count_if(F.col("rule").isin([r for r, v in rules.items() if v == verdict])).alias(verdict) for verdict in ("allow", "block")))
     hosts = stored(hosts, "hosts")
-    known = hosts.select(F.col("host").alias("to"))
-    parents = hosts.select("host", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("to"))
-    links = (seen.select("host", F.explode("named").alias("to")).unionByName(parents)
-             .filter("host <> '' and to <> '' and host <> to").distinct().join(known, "to"))
-    links = stored(links, "links")
-    trust = _spread(_shares(links, "host", "to"), hosts.filter("allow > 0").select("host", (F.col("allow") / F.col("pages")).alias("weight")),
-                    rounds, damping, "trust")
-    distrust = _spread(_shares(links, "to", "host"), hosts.filter("block > 0").select("host", (F.col("block") / F.col("pages")).alias("weight")),
-                       rounds, damping, "distrust")
+    named = seen.select("host", F.explode("named").alias("to")).distinct()
+    domains = _domains(hosts.select("host").unionByName(named.select(F.col("to").alias("host"))).distinct())
+    links = named.unionByName(domains).unionByName(domains.select(F.col("to").alias("host"), F.col("host").alias("to")))
+    links = stored(links.filter("host <> '' and to <> '' and host <> to").distinct(), "links")
+    unseen = links.select("host").unionByName(links.select(F.col("to").alias("host"))).distinct().join(hosts, "host", "left_anti")
+    unseen = unseen.select("host", rule_for(F.col("host"), F.lit("/"), rules).alias("rule")).filter("rule is not null")
+
+    def seeds(verdict: str) -> DataFrame:
+        covered = unseen.filter(F.col("rule").isin([r for r, v in rules.items() if v == verdict])).select("host", F.lit(1.0).alias("weight"))
+        return stored(hosts.filter(F.col(verdict) > 0).select("host", (F.col(verdict) / F.col("pages")).alias("weight")).unionByName(covered), "seeds")
+
+    trust = _spread(_shares(links, "host", "to"), seeds("allow"), rounds, damping, "trust")
+    distrust = _spread(_shares(links, "to", "host"), seeds("block"), rounds, damping, "distrust")
     rated = hosts.select("host").join(trust, "host", "left").join(distrust, "host", "left").fillna(0.0, ["trust", "distrust"])
     verdict = reduce(lambda other, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(other), rules,
                      F.when(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), "block").otherwise("allow"))

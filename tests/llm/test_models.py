@@ -102,6 +102,18 @@ def test_trust_and_distrust_follow_links(spark):
         6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_trust_and_distrust_reach_hosts_without_rules(spark):
+    # Pages name no host but their own, and the domains above them have no pages.
+    pages = [(1, "http://www.one.example.com/de/1", "www.one.example.com"), (2, "http://m.two.example.com/en/", "m.two.example.com"),
+             (3, "http://a.good.org/fr/", ""), (4, "http://b.good.org/en/", ""), (5, "http://fan.info/", "we like never-crawled.net"),
+             (6, "http://shop.co.uk/", "never-crawled.net"), (7, "http://other.co.uk/", ""), (8, "http://10.0.0.1:80/", "")]
+    rules = {"net/": "block", "example.com/de/": "block", "org/fr/": "allow"}
+    got = {r.page_id: (r.verdict, r.trust > 0, r.distrust > 0) for r in
+           judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    blocked, allowed, unknown = ("block", False, True), ("allow", True, False), ("allow", False, False)
+    assert got == {1: blocked, 2: blocked, 3: allowed, 4: allowed, 5: blocked, 6: blocked, 7: unknown, 8: unknown}
+
+
 def test_quality_on_held_out_documents(docs_of, spark):
     # Invented prose; the bad half is shouted or full of symbols in its later part.
     rng = np.random.default_rng(5)
