@@ -43,8 +43,8 @@ def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places every document in sequences of 4096 tokens."""
-    return pack_documents(docs, default_tokenizer(), with_ids=False)
+    """Places the tokens of every document in sequences of 4096."""
+    return pack_documents(docs, default_tokenizer())
 
 
 STAGES = [("quality", keep_good), ("lines", drop_boilerplate), ("near duplicates", keep_distinct),
@@ -52,7 +52,7 @@ STAGES = [("quality", keep_good), ("lines", drop_boilerplate), ("near duplicates
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The places of all documents that pass every stage."""
+    """The tokens of all documents that pass every stage, with their places; ``packing.sequences`` joins them."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

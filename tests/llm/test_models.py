@@ -6,6 +6,7 @@ import textwrap
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from haulkit.llm.licence_scan import TEMPLATES, scan_licences
 from haulkit.llm.neighbours import nearest
 from haulkit.llm.packing import pack_documents, sequences
@@ -49,6 +50,14 @@ def test_packing_gives_every_token_back(docs_of, tokenizer_path):
     assert pack_documents(docs_of([]), tokenizer_path).count() == 0
 
 
+def test_pipeline_gives_whole_sequences(docs_of, spark, tokenizer_path):
+    texts = ["one line of text", "", "many words " * 3000]
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs_of(list(enumerate(texts))), "")
+    plain = WordTokenizer(tokenizer_path).whole
+    ids = [i for r in sequences(packed).collect() for i in r.ids]
+    assert sorted(ids) == sorted(i for t in texts for i in [*plain.encode(t, add_special_tokens=False).ids, 1])
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(4)
     x = (rng.normal(size=(12, 8))[rng.integers(0, 12, 900)] + 0.3 * rng.normal(size=(900, 8))).astype(np.float32)
