@@ -67,12 +67,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document stands in benchmark items, and which it holds."""
+    """How much of each document stands in benchmark items, which it holds, and which it may hold in altered words."""
     found = find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 13)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "near_items")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

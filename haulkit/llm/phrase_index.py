@@ -96,7 +96,7 @@ def _compare(batches):
             for length, pairs in by_length.items():
                 starts, phrases = (np.array(x, np.int64) for x in zip(*pairs))
                 runs = rolling(words, length).view(np.int64)
-                match = starts < len(runs)
+                match = (starts >= 0) & (starts < len(runs))
                 match[match] = runs[starts[match]] == phrases[match]
                 np.add.at(edge, starts[match], 1)
                 np.add.at(edge, starts[match] + length, -1)
@@ -110,7 +110,7 @@ def _compare(batches):
             names=["row", "n_hit", "exact", "near"])
 
 
-def find_items(docs: DataFrame, items: DataFrame, window: int = 13, slack: int = 0) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, window: int = 13, slack: int = 3) -> DataFrame:
     """What each row of ``docs`` (``doc_id``, ``text``) has of the test ``items`` (``item_id``, ``text``).
 
     Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
@@ -118,8 +118,8 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, slack: int =
     it has fewer. Returns ``doc_id``, ``row`` (a hash of id and text), ``n_words``,
     ``n_hit`` (words inside any occurrence of a phrase), ``items`` (ids of the items with
     an occurring phrase, sorted as strings) and ``near_items`` (ids of items of
-    which only the two rarest terms of a phrase stand within ``slack`` words of
-    their distance). Texts or items without words match nothing. An item
+    which only the two rarest terms of a phrase, among those that ``docs`` has, stand within
+    ``slack`` words of their distance). Texts or items without words match nothing. An item
     without id is listed as an empty string.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -131,10 +131,10 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, slack: int =
     terms = distinct.select("phrase", "length", F.posexplode("terms").alias("offset", "term"))
     counts = (texts.select("text").mapInArrow(_count_terms(mark(terms, "term", FILTER_BITS)), "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("n")))
-    # A phrase with a term that no document has cannot occur.
+    # A phrase with a term that no document has cannot occur, but two others may still stand near each other.
     plans = (terms.join(counts, "term").groupBy("phrase", "length")
              .agg(F.sort_array(F.collect_list(F.struct("n", "offset", "term"))).alias("rarest"))
-             .filter(F.size("rarest") == F.col("length"))
+             .filter((F.size("rarest") > 1) | (F.col("length") == 1))
              .select("phrase", "length", F.get("rarest", F.lit(0)).alias("first"), F.get("rarest", F.lit(1)).alias("second")))
     plans = stored(plans, "plans")
     anchors = plans.select("first.term").unionByName(plans.select("second.term"))
@@ -144,11 +144,11 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, slack: int =
     postings = index.select("row", F.explode(F.arrays_zip("terms", "places")).alias("p")).select(
         "row", F.col("p.terms").alias("term"), F.col("p.places").alias("place"))
     starts = (plans.withColumn("term", F.col("first.term")).join(postings, "term")
-              .select("row", "phrase", "length", "second", (F.col("place") - F.col("first.offset")).alias("start"))
-              .filter("start >= 0"))
+              .select("row", "phrase", "length", "second", "place", (F.col("place") - F.col("first.offset")).alias("start"))
+              .filter(F.col("start") >= -slack))
     follows = postings.select(F.col("row").alias("row2"), F.col("term").alias("term2"), F.col("place").alias("place2"))
     both = starts.filter("second is not null").join(
-        follows, (F.col("row") == F.col("row2")) & (F.col("second.term") == F.col("term2"))
+        follows, (F.col("row") == F.col("row2")) & (F.col("second.term") == F.col("term2")) & (F.col("place2") != F.col("place"))
         & (F.abs(F.col("place2") - F.col("start") - F.col("second.offset")) <= slack), "left_semi")
     found = stored(both.unionByName(starts.filter("second is null")).groupBy("row").agg(
         F.collect_set(F.struct("start", "phrase", "length")).alias("found")), "found")
@@ -172,7 +172,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, slack: int =
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, least: float = 0.05) -> DataFrame:
     """``docs`` without those of whose words at least the part ``least`` lies in phrases of ``items``."""
-    found = find_items(docs, items).filter((F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * least))
+    found = find_items(docs, items, slack=0).filter((F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * least))
     row = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.withColumn("__row", row).join(
         found.select(F.col("row").alias("__row")).distinct(), "__row", "left_anti").select(*docs.columns)

@@ -95,6 +95,14 @@ def test_rare_terms_at_a_distance_are_near_matches(docs_of, spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3, 4]
 
 
+def test_altered_passages_are_near_matches(docs_of, spark):
+    items = spark.createDataFrame([(1, "zebra met a quokka"), (2, "the lemur saw unheard otters"), (3, "yak and yak")], "item_id long, text string")
+    docs = docs_of([(1, "zebra met a very old quokka"), (2, "zebra a quokka"), (3, "the lemur saw some otters"), (4, "met a quokka by a zebra"),
+                    (5, "one yak"), (6, "met a " * 9)])  # the last makes zebra and quokka the rarest terms
+    found = {r.doc_id: (r.n_hit, r["items"], r["near_items"]) for r in find_items(docs, items).collect()}
+    assert found == {1: (0, [], ["1"]), 2: (0, [], ["1"]), 3: (0, [], ["2"]), 4: (0, [], []), 5: (0, [], []), 6: (0, [], [])}
+
+
 def test_empty_tables_and_clashing_columns(docs_of, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     none = docs_of([])
