@@ -7,26 +7,33 @@ between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulkit.llm.centroids import cluster_vectors
 from haulkit.llm.licence_scan import scan_licences
 from haulkit.llm.line_dedup import drop_repeated_lines
 from haulkit.llm.long_repeats import drop_long_repeats
 from haulkit.llm.neighbours import nearest
 from haulkit.llm.packing import pack_documents
+from haulkit.llm.part_codes import encode_vectors
+from haulkit.llm.personal_data import CERTAIN, personal_data
 from haulkit.llm.phrase_index import find_items
 from haulkit.llm.quality import score_quality, train
 from haulkit.llm.shards import shard_documents
 from haulkit.llm.shingle_join import near_duplicates
+from haulkit.llm.storage import stored
 from haulkit.llm.url_trust import judge_urls
 from haulkit.sources.tables import read_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Documents with at least this score are good.
 GOOD_SCORE = 0.7
+#: Over how many keys the vectors of one label are dealt.
+LABEL_PARTS = 64
 
 
 def default_tokenizer() -> str:
@@ -99,3 +106,35 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that mentions a licence, and the notice it follows."""
     return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector, with how tight its cluster and the whole clustering are."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), 16, 64, 64, 3)
+    clusters = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    # A row for each cluster.
+    return found.vectors.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many addresses and numbers of persons each document holds, and where."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
+    places = lambda found: F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return docs.select("doc_id", *map(count, CERTAIN), F.sha2(places(F.filter("found", lambda x: x["kind"].isin(*CERTAIN))), 256).alias("base_sha256"),
+                       places(F.col("found")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector in sixteen bytes, with what that loses for it and for all vectors of its label."""
+    found = encode_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"), 16, 64, 256, 2)
+    books = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stored(found.vectors, "codes").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(LABEL_PARTS)))
+    # A label may hold a large share of all vectors, so its rows are dealt over several keys.
+    labels = (coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LABEL_PARTS - 1).cast("long"))).alias("part")))
+    same = coded["label"].eqNullSafe(labels["label"]) & (coded["part"] == labels["part"])
+    return coded.join(labels, same).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256"))
