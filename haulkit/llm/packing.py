@@ -47,6 +47,7 @@ def _pieces(path: str, capacity: int, end_id: int, with_ids: bool):
                 columns = {"doc_id": batch.column("doc_id").take(pa.array(rows)), "piece": pa.array(piece, pa.int32()),
                            "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64())}
                 yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(part, pa.list_(pa.int32()))} if with_ids else {}))
+        encoder.forget()
     return run
 
 

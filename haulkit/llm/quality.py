@@ -167,11 +167,9 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     column of that name). Null and empty texts are scored as one empty passage."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
-        for batch in batches:
-            scores = shared.value.score(*encode(batch.column("__text")))
-            yield batch.drop_columns(["__text"]).append_column("quality_score", pa.array(scores, pa.float64()))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(*encode(texts)), pa.float64())
 
+    # Only the texts go to Python, and only the scores come back.
     kept = [c for c in docs.columns if c.lower() != "quality_score"]
-    rows = docs.select(*kept, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("__text"))
-    return rows.mapInArrow(run, docs.select(*kept).schema.add("quality_score", "double"))
+    return docs.select(*kept, F.arrow_udf(score, "double")(F.col("text").cast("string")).alias("quality_score"))

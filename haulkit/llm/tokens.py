@@ -25,8 +25,8 @@ WORD_END = b"\0"
 #: Words whose lower case or pieces the faster way might get wrong. Up to U+024F,
 #: lower case doesn't depend on what stands beside a letter.
 UNUSUAL = regex.compile("[\0\x1c-\x1f\x85\xa0İ\u0250-\U0010ffff]|<\\|")
-#: Words remembered by each Python process, about 150 MB.
-MOST_WORDS = 600_000
+#: Words remembered during a task, about 50 MB.
+MOST_WORDS = 200_000
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -116,5 +116,5 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def tokenizer(path: str) -> WordTokenizer:
-    """The tokeniser of a file, kept for the next task of this Python process."""
+    """The tokeniser of a file, kept for the next task of this Python process. Tasks ``forget`` its words at their end."""
     return WordTokenizer(path)
