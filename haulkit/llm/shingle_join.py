@@ -152,13 +152,38 @@ def _describe(scheme: Scheme):
     return run
 
 
+def _outline(members: np.ndarray) -> np.ndarray:
+    """Parity bits, at least one for each member, so that they tell sets of any size apart.
+    Bits of half the number are the first half XOR the second."""
+    n = max(64, 1 << (len(members) - 1).bit_length())
+    return np.packbits((np.bincount((members & U64(n - 1)).astype(np.int64), minlength=n) & 1).astype(bool))
+
+
+def _differ(a: np.ndarray, b: np.ndarray) -> int:
+    """How many members two sets differ in at least, by their outlines."""
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _members(width: int):
     def run(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), width))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                names=["node", "members"])
+            yield pa.RecordBatch.from_pydict({
+                "node": pa.array([_node(x) for x in sets], pa.int64()), "n": pa.array([len(x) for x in sets], pa.int64()),
+                "outline": pa.array([_outline(x).tobytes() for x in sets], pa.binary()),
+                "members": pa.array([x.tobytes() for x in sets], pa.binary())})
+    return run
+
+
+def _screen(num: int, den: int):
+    def run(batches):
+        for batch in batches:
+            near = [_differ(*(np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))) * (den + num) <= n * (den - num)
+                    for a, b, n in zip(batch.column("outline_a"), batch.column("outline_b"), batch.column("n").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
     return run
 
 
@@ -287,8 +312,13 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     members = (texts.withColumn("slot", F.pmod("row", F.lit(SLOTS)))
                .join(F.broadcast(slots), "slot", "left_semi").select("row", "text")
                .join(wanted, "row", "left_semi").dropDuplicates(["row"]).select("text")
-               .mapInArrow(_members(width), "node long, members binary"))
+               .mapInArrow(_members(width), "node long, n long, outline binary, members binary"))
     members = stored(members, "members")
+    # Whole sets travel only for pairs that their outlines don't tell apart.
+    for x in "ab":
+        pairs = pairs.join(members.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("outline").alias(f"outline_{x}")), x)
+    pairs = stored(pairs.select("a", "b", "outline_a", "outline_b", (F.col("n_a") + F.col("n_b")).alias("n"))
+                   .mapInArrow(_screen(*similarity), "a long, b long"), "screened")
     for x in "ab":
         pairs = pairs.join(members.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}")), x)
     return pairs.mapInArrow(_compare(*similarity), "a long, b long")
