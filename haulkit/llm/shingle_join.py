@@ -16,7 +16,7 @@ alone; a set takes the way that writes fewer rows, which is the boundary.
 No key is ever dropped, and candidate pairs are checked on their whole sets, so
 the links are exact. Sets that meet in a key are first compared with one hub of
 that key. Those that are still in different components afterwards are compared with
-each other by their sizes and parity bits, in blocks within tasks, and only pairs that
+each other by their sizes and outlines, in blocks within tasks, and only pairs that
 may be similar become rows. A group of thousands of linked copies thus costs
 about as many comparisons as it has members.
 """
@@ -134,12 +134,13 @@ def _describe(scheme: Scheme):
     def run(batches):
         seen = set()  # copies of a set write its keys once for each task
         for batch in batches:
-            nodes, sizes, bits, keys = [], [], [], []
+            nodes, sizes, bits, outlines, keys = [], [], [], [], []
             for own in shingle_sets(batch.column("text"), scheme.width):
                 node = _node(own)
                 nodes.append(node)
                 sizes.append(len(own))
                 bits.append(_parities(own))
+                outlines.append(None if node in seen or not len(own) else _outline(own).tobytes())
                 keys.append(own[:0] if node in seen else scheme.keys(own))
                 seen.add(node)
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -147,8 +148,8 @@ def _describe(scheme: Scheme):
             bits = np.array(bits, np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 *(pa.array(bits[:, i]) for i in range(4)), pa.ListArray.from_arrays(ends, keys)],
-                names=["doc_id", "row", "node", "n_shingles", *BITS, "keys"])
+                 *(pa.array(bits[:, i]) for i in range(4)), pa.array(outlines, pa.binary()), pa.ListArray.from_arrays(ends, keys)],
+                names=["doc_id", "row", "node", "n_shingles", *BITS, "outline", "keys"])
     return run
 
 
@@ -159,12 +160,17 @@ def _outline(members: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount((members & U64(n - 1)).astype(np.int64), minlength=n) & 1).astype(bool))
 
 
-def _differ(a: np.ndarray, b: np.ndarray) -> int:
-    """How many members two sets differ in at least, by their outlines."""
-    while len(a) != len(b):
-        a, b = sorted((a, b), key=len)
-        b = b[:len(b) // 2] ^ b[len(b) // 2:]
-    return int(np.bitwise_count(a ^ b).sum())
+def _outlines(*columns: pa.Array) -> list[np.ndarray]:
+    """Outlines as rows of longs, all as long as the shortest. Rows of different sets
+    differ in at most as many bits as the sets do in members."""
+    columns = [[np.frombuffer(x.as_buffer(), U64) for x in column] for column in columns]
+    size = min((len(x) for column in columns for x in column), default=1)
+
+    def fold(x):
+        while len(x) > size:
+            x = x[:len(x) // 2] ^ x[len(x) // 2:]
+        return x
+    return [np.array([fold(x) for x in column], U64).reshape(-1, size) for column in columns]
 
 
 def _members(width: int):
@@ -181,8 +187,10 @@ def _members(width: int):
 def _screen(num: int, den: int):
     def run(batches):
         for batch in batches:
-            near = [_differ(*(np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))) * (den + num) <= n * (den - num)
-                    for a, b, n in zip(batch.column("outline_a"), batch.column("outline_b"), batch.column("n").to_pylist())]
+            near = []
+            for i, n in enumerate(batch.column("n").to_pylist()):
+                a, b = _outlines(batch.column("outline_a").slice(i, 1), batch.column("outline_b").slice(i, 1))
+                near.append(int(np.bitwise_count(a ^ b).sum(dtype=np.int64)) * (den + num) <= n * (den - num))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
     return run
 
@@ -217,7 +225,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: tuple[int, int]
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     sets = stored(texts.mapInArrow(
         _describe(Scheme(width, *similarity)),
-        f"doc_id long, row long, node long, n_shingles long, {', '.join(f'{b} long' for b in BITS)}, keys array<long>"), "sets")
+        f"doc_id long, row long, node long, n_shingles long, {', '.join(f'{b} long' for b in BITS)}, outline binary, keys array<long>"), "sets")
     nodes = sets.filter("n_shingles > 0").groupBy("node").agg(
         F.min("row").alias("row"), F.min("n_shingles").alias("n"), *(F.min(b).alias(b) for b in BITS))
 
@@ -234,7 +242,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: tuple[int, int]
     # Sets that met in a key and aren't connected yet are compared with each other.
     open_ = met.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root")).distinct()
     mixed = open_.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-    open_ = open_.join(mixed.filter("low < high").select("hub", "size"), "hub").join(nodes.drop("row"), "node")
+    open_ = open_.join(mixed.filter("low < high").select("hub", "size"), "hub").join(
+        sets.filter("outline is not null").select("node", F.col("n_shingles").alias("n"), "outline").dropDuplicates(["node"]), "node")
     rest = stored(_within(open_, similarity).distinct().join(stars, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         roots = components(links.unionByName(_verified(rest, nodes, texts, width, similarity)))
@@ -275,7 +284,7 @@ BLOCK_SETS = 512
 def _within(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Plausible pairs ``(a, b)`` of sets with the same ``hub`` and different ``root``.
 
-    Sizes and parity bits are compared block by block within tasks, so that only pairs
+    Sizes and outlines are compared block by block within tasks, so that only pairs
     that pass become rows, however many sets a hub has.
     """
     num, den = similarity
@@ -284,18 +293,20 @@ def _within(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
         for batch in batches:
             found = [np.empty((2, 0), np.int64)]
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.stack([side.values.field(i).to_numpy() for i in range(7)]) for side in (left, right))
+                x, y = (np.stack([side.values.field(i).to_numpy() for i in range(3)]) for side in (left, right))
                 size = x[2][:, None] + y[2]
-                apart = np.abs(x[2][:, None] - y[2])
-                differ = sum(np.bitwise_count((x[i][:, None] ^ y[i]).view(U64)).astype(np.int64) for i in range(3, 7))
-                near = (np.maximum(apart, differ) * (den + num) <= size * (den - num)) & (x[1][:, None] != y[1])
+                near = (np.abs(x[2][:, None] - y[2]) * (den + num) <= size * (den - num)) & (x[1][:, None] != y[1])
+                of_x, of_y = _outlines(left.values.field(3), right.values.field(3))
+                for i in np.flatnonzero(near.any(1)).tolist():
+                    j = np.flatnonzero(near[i])
+                    near[i, j] = np.bitwise_count(of_x[i] ^ of_y[j]).sum(1, dtype=np.int64) * (den + num) <= size[i, j] * (den - num)
                 i, j = np.nonzero(near)
                 found.append(np.stack([np.minimum(x[0][i], y[0][j]), np.maximum(x[0][i], y[0][j])]))
             pairs = np.unique(np.concatenate(found, 1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_SETS))
-    blocks = sets.groupBy("hub", block.alias("block")).agg(F.collect_list(F.struct("node", "root", "n", *BITS)).alias("sets"))
+    blocks = sets.groupBy("hub", block.alias("block")).agg(F.collect_list(F.struct("node", "root", "n", "outline")).alias("sets"))
     left, right = (blocks.select("hub", F.col("block").alias(f"{x}_block"), F.col("sets").alias(x)) for x in ("left", "right"))
     return left.join(right, "hub").filter("left_block <= right_block").select("left", "right").mapInArrow(run, "a long, b long")
 
