@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkit.jobs import dispatch as dispatch_sql
 from haulkit.operators import dispatch as d
+from haulkit.operators.feeds import FEED_TABLES
+from haulkit.plans import site_slice
 from haulkit.plans.publish import dispatch_builders, publish_per_site
-from haulkit.settings import new_run_dir
+from haulkit.settings import curated_root, new_run_dir
+from haulkit.sources.parts import PartStore
 from haulkit.sources.staging import CatalogStaging
 from haulkit.sources.tables import Tables
 
@@ -36,6 +39,12 @@ def publish_dispatch_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
                             new_run_dir(spark, "dispatch-publish"))
 
 
+def run_site_slice(spark: SparkSession, tables_dir: str, site: str = "north_pit", slice_: str = "2018/01/15") -> DataFrame:
+    """The daily run of one site, from its raw files to its staging tables."""
+    return site_slice.run_site_slice(spark, Tables(spark, tables_dir), site, slice_, PartStore(spark, curated_root(spark, "slices")),
+                                     run_staging(spark, "site_slice_staging"))
+
+
 def staged_equipment_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truck dumps whose master plant numbers come from the equipment
     register already staged in the reporting database."""
@@ -68,3 +77,12 @@ PUBLISH_DISPATCH_SITES_SQL = "WITH sites AS (" + "\nUNION\n".join(
     f"'written' AS status FROM sites s LEFT JOIN (SELECT lower(replace(Site_Name, ' ', '_')) "
     f"AS site, count(*) AS n FROM ({sql}) GROUP BY ALL) c ON c.site = s.site"
     for name, sql in _DISPATCH_SQL.items())
+
+_FEEDS_OF_SLICE = ",\n".join(
+    f"{table} AS (SELECT r.* FROM main.{table} r JOIN landing_files f ON f.file_path = r.source_file "
+    f"WHERE f.zone = 'raw' AND f.site = 'north_pit' AND f.slice = '2018/01/15' AND f.source_table = '{feed}')"
+    for feed, table in FEED_TABLES.items())
+RUN_SITE_SLICE_SQL = f"""
+WITH {_FEEDS_OF_SLICE}
+SELECT staging_table, rows, status FROM ({PUBLISH_DISPATCH_SITES_SQL}) WHERE site = 'north_pit'
+"""

@@ -56,11 +56,10 @@ def publish_per_site(spark: SparkSession, builders: dict[str, Callable[[], DataF
     broken: list[str] = []
     for name, build in builders.items():
         try:
-            df = build()
+            df = build().withColumn(_SITE, site_code_of_label(F.col(label_column)))
             path = f"{run_dir}/{name}"
-            df.withColumn(_SITE, site_code_of_label(F.col(label_column))) \
-              .write.mode("overwrite").partitionBy(_SITE).parquet(path)
-            staged[name] = spark.read.parquet(path)
+            df.write.mode("overwrite").partitionBy(_SITE).parquet(path)
+            staged[name] = spark.read.schema(df.schema).parquet(path)  # also where no site has rows
         except Exception:
             log.exception("table %s failed to build", name)
             broken.append(name)

@@ -93,3 +93,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def curated_root(spark: SparkSession, name: str) -> str:
+    """Where jobs keep curated tables between runs: folder ``name`` under the setting
+    ``spark.haulkit.curated.dir``, which executors must share. Without it, each run starts afresh in a folder of its own."""
+    root = spark.conf.get("spark.haulkit.curated.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else new_run_dir(spark, name)

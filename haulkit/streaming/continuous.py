@@ -23,6 +23,7 @@ from haulkit.functions import text_to_timestamp
 from haulkit.operators.feeds import DELIVERY_COLUMNS, with_unit
 from haulkit.plans.ingest import ingest_files
 from haulkit.settings import DEFAULT_DISPATCH
+from haulkit.sources.parts import PartStore
 
 
 def _unique(rows: DataFrame) -> DataFrame:
@@ -47,6 +48,30 @@ def hourly_dump_tons(dump_stream: DataFrame) -> DataFrame:
     return g.select("site", F.col("window.start").alias("window_start"), "dumps", "tons")
 
 
+def fleet_board(status_stream: DataFrame) -> DataFrame:
+    """The latest status of every unit: of its events with the greatest time, the one with the greatest id.
+
+    The state holds one event for each unit, however many arrive. The greatest of them is the same in any order, so
+    late and repeated events need no memory of what was seen."""
+    s = with_unit(status_stream.select("site", "Eqmt", "AuxEqmt", "Timestamp", "Id", "Status"))
+    latest = F.max(F.struct("Timestamp", "Id", "Status"))
+    return (s.filter(F.col("Timestamp").isNotNull() & F.col("equipment").isNotNull())
+            .groupBy("site", "equipment").agg(latest.alias("latest"))
+            .select("site", "equipment", F.col("latest.Id").alias("event_id"), F.col("latest.Status").alias("status"),
+                    F.timestamp_seconds("latest.Timestamp").alias("status_since")))
+
+
+def publish_board(board: DataFrame, store: PartStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Runs a board stream. Each micro-batch replaces table ``fleet_board`` of ``store`` in one step,
+    so that readers always find a whole board. A restart goes on from ``checkpoint``."""
+    def replace(batch: DataFrame, _batch_id: int) -> None:
+        store.replace({"fleet_board": batch}, F.lit("all"), emptied=["all"])
+
+    writer = board.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def publish_complete(result: DataFrame, output: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Runs an aggregate stream, replacing the Parquet result at ``output``
