@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.operators import checks, production, status
+from haulkit.operators import checks, cycle, production, status
 from haulkit.sources.tables import Tables
 
 
@@ -145,6 +145,15 @@ def shift_handover_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.shift_handover_gaps(t.shift_log, t.truck_loads, t.status_events)
 
 
+def shovel_queue_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return production.shovel_queue_peaks(Tables(spark, tables_dir).truck_loads)
+
+
+def cycle_downtime_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cycle.cycle_downtime_hours(t.cycle_status, t.site_lists)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
@@ -471,3 +480,35 @@ t AS (
 SELECT t.site, kind, id, event_time, shift_before, shift_after
 FROM t JOIN g ON t.site = g.site AND event_time >= make_timestamp(off * 1000000) AND event_time < make_timestamp(onn * 1000000)
 """
+
+SHOVEL_QUEUE_PEAKS_SQL = f"""
+WITH w AS (SELECT site, Excav AS excavator, TRY_CAST(ArriveTimestamp AS TIMESTAMP) AS a, TRY_CAST(LoadingTimestamp AS TIMESTAMP) AS b FROM {_LOADS}),
+d AS (SELECT site, excavator, a, b, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+      FROM w WHERE excavator IS NOT NULL AND b > a),
+m AS (SELECT site, excavator, day, greatest(a, day) AS t, 1 AS n FROM d
+      UNION ALL SELECT site, excavator, day, least(b, day + INTERVAL 1 DAY), -1 FROM d),
+g AS (SELECT site, excavator, day, t, sum(n) AS n FROM m GROUP BY ALL),
+l AS (SELECT site, excavator, day, sum(n) OVER w AS waiting, epoch_us(lead(t) OVER w) - epoch_us(t) AS length
+      FROM g WINDOW w AS (PARTITION BY site, excavator, day ORDER BY t))
+SELECT site, excavator, day::DATE AS day, max(waiting)::BIGINT AS most_waiting,
+  coalesce(sum(length) FILTER (waiting >= 2), 0) / 1e6 AS crowded_seconds
+FROM l GROUP BY ALL
+"""
+
+CYCLE_DOWNTIME_HOURS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM cycle_status),
+r AS (SELECT s.site, s.EQUIP_IDENT, s.STATUS_CODE AS level_2, s.SUB_STATUS_CODE AS level_3,
+        coalesce((SELECT replace(any_value(d.Level_1), '_R&M', '') FROM site_lists d WHERE d.ListName = 'downtime' AND d.site = s.site
+                  AND d.Code = s.STATUS_CODE AND d.SubCode = s.SUB_STATUS_CODE
+                  AND d.Code NOT IN ('Not Available', 'Not Applicable')), 'Unknown') AS time_model_code,
+        epoch_us(END_TIMESTAMP) - epoch_us(START_TIMESTAMP) AS us
+      FROM s WHERE END_TIMESTAMP >= START_TIMESTAMP
+        AND EXISTS (SELECT 1 FROM site_lists u WHERE u.ListName = 'unit' AND u.TEST = 'N' AND u.site = s.site AND u.Code = s.EQUIP_IDENT))
+SELECT site, 1 AS depth, time_model_code, NULL AS level_2, NULL AS level_3, sum(us) / 3.6e9 AS hours, count(*) AS events,
+  count(DISTINCT EQUIP_IDENT) AS units FROM r GROUP BY site, time_model_code
+UNION ALL
+SELECT site, 2, time_model_code, level_2, NULL, sum(us) / 3.6e9, count(*), count(DISTINCT EQUIP_IDENT) FROM r GROUP BY site, time_model_code, level_2
+UNION ALL
+SELECT site, 3, time_model_code, level_2, level_3, sum(us) / 3.6e9, count(*), count(DISTINCT EQUIP_IDENT)
+FROM r GROUP BY site, time_model_code, level_2, level_3
+"""

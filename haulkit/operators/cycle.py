@@ -190,3 +190,27 @@ def cycle_person(badge: DataFrame, app: str = CYCLE_APP) -> DataFrame:
         ("is_active", "ACTIVE", None),
     ]
     return conform(badge, spec).distinct()
+
+
+def cycle_downtime_hours(trans: DataFrame, lists: DataFrame) -> DataFrame:
+    """Hours, intervals and units for each level of the downtime hierarchy, with subtotals.
+
+    ``depth`` tells a subtotal from a group whose code is NULL. Intervals are summed for each unit first, so that the
+    subtotals work on few rows, whatever share of the intervals one code has."""
+    units = lists.filter("ListName = 'unit' and TEST = 'N'").select("site", F.col("Code").alias("EQUIP_IDENT"))
+    codes = (lists.filter("ListName = 'downtime' and Code not in ('Not Available', 'Not Applicable')")
+             .select("site", F.col("Code").alias("STATUS_CODE"), F.col("SubCode").alias("SUB_STATUS_CODE"),
+                     F.regexp_replace("Level_1", "_R&M", "").alias("model")).dropDuplicates(["site", "STATUS_CODE", "SUB_STATUS_CODE"]))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    rows = trans.distinct().filter("END_TIMESTAMP >= START_TIMESTAMP").join(units, ["site", "EQUIP_IDENT"], "left_semi")
+    per_unit = rows.join(codes, ["site", "STATUS_CODE", "SUB_STATUS_CODE"], "left").groupBy(
+        "site", F.coalesce("model", F.lit("Unknown")).alias("time_model_code"), F.col("STATUS_CODE").alias("level_2"),
+        F.col("SUB_STATUS_CODE").alias("level_3"), "EQUIP_IDENT").agg(
+        F.sum(micros("END_TIMESTAMP") - micros("START_TIMESTAMP")).alias("micros"), F.count("*").alias("events"))
+    levels = per_unit.rollup("site", "time_model_code", "level_2", "level_3").agg(
+        F.grouping_id().alias("rolled"), (F.sum("micros") / 3.6e9).alias("hours"), F.sum("events").alias("events"),
+        F.count_distinct("EQUIP_IDENT").alias("units"))
+    # A bit is set for each column that was rolled up, the last column's being the lowest.
+    depth = F.when(F.col("rolled") == 0, 3).when(F.col("rolled") == 1, 2).when(F.col("rolled") == 3, 1)
+    return levels.withColumn("depth", depth).filter("depth is not null").select(
+        "site", "depth", "time_model_code", "level_2", "level_3", "hours", "events", "units")

@@ -212,3 +212,27 @@ def group_monthly_production(loads: DataFrame, hauls: DataFrame, lists: DataFram
         *(F.sum(c).alias(c) for c in ("loads", "ore_tons", "waste_tons")))
     return by_site.unionByName(group).withColumn(
         "strip_ratio", F.when(F.col("ore_tons") != 0, F.col("waste_tons") / F.col("ore_tons")))
+
+
+HOUR = 3_600_000_000  # microseconds
+
+
+def shovel_queue_peaks(loads: DataFrame) -> DataFrame:
+    """Most trucks waiting at each shovel at the same moment of each UTC day, and the seconds with two or more.
+
+    A sweep over arrivals (+1) and starts of loading (-1). Waits are cut at full hours first, so that each hour
+    of a shovel is swept by itself and no shovel's history gathers in one task."""
+    at = lambda name: F.unix_micros(text_to_timestamp(name))
+    waits = unique_events(loads).select("site", F.col("Excav").alias("excavator"), at("ArriveTimestamp").alias("a"), at("LoadingTimestamp").alias("b"))
+    hours = F.sequence(F.floor(F.col("a") / HOUR), F.floor((F.col("b") - 1) / HOUR))
+    cut = waits.filter("excavator is not null and b > a").withColumn("hour", F.explode(hours))
+    starts, ends = F.greatest("a", F.col("hour") * HOUR), F.least("b", (F.col("hour") + 1) * HOUR)
+    key = ["site", "excavator", "hour"]
+    moves = (cut.select(*key, F.explode(F.array(F.struct(starts.alias("t"), F.lit(1).alias("n")), F.struct(ends.alias("t"), F.lit(-1).alias("n")))).alias("m"))
+             .groupBy(*key, "m.t").agg(F.sum("m.n").alias("n")))
+    sweep = Window.partitionBy(*key).orderBy("t")
+    levels = moves.select(*key, F.sum("n").over(sweep).alias("waiting"), (F.lead("t").over(sweep) - F.col("t")).alias("length"))
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    return levels.groupBy("site", "excavator", day.alias("day")).agg(
+        F.max("waiting").alias("most_waiting"),
+        (F.sum(F.when(F.col("waiting") >= 2, F.col("length")).otherwise(0)) / 1e6).alias("crowded_seconds"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["status_events", "truck_loads", "truck_dumps", "bucket_loads", "landing_files",
           "shift_calendar", "code_lists", "delay_codes", "fleet_units", "operators",
-          "dig_locations", "equipment_catalogue", "shift_log", "site_lists", "cycle_hauls"]
+          "dig_locations", "equipment_catalogue", "shift_log", "site_lists", "cycle_hauls", "cycle_status"]
 
 
 def duck(tables_dir: str, sql: str):

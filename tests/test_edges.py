@@ -15,7 +15,7 @@ from haulkit.functions import (
     site_label,
     time_of_day,
 )
-from haulkit.operators import cycle, dispatch, extract
+from haulkit.operators import cycle, dispatch, extract, production
 from haulkit.operators.cleaning import after_shift, sentinel_to_null, stamp_lineage_by_row
 from haulkit.plans.quality import slice_verdicts
 
@@ -261,3 +261,25 @@ def test_epoch_text_ignores_the_session_zone(spark):
         assert spark.range(1).select(epoch_to_text(F.lit(1509849000))).first()[0] == "2017-11-05 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_queue_peaks_over_midnight_and_touching_waits(spark):
+    waits = [("s", "E1", "2018-01-01 23:50:00", "2018-01-02 00:10:00"), ("s", "E1", "2018-01-01 23:55:00", "2018-01-02 00:05:00.500"),
+             ("s", "E1", "2018-01-02 00:10:00", "2018-01-02 02:30:00"),  # arrives as another one's loading starts
+             ("s", "E1", "2018-01-02 03:00:00", "2018-01-02 03:00:00"), ("s", None, "2018-01-02 03:00:00", "2018-01-02 04:00:00")]
+    loads = spark.createDataFrame(waits, "site string, Excav string, ArriveTimestamp string, LoadingTimestamp string")
+    got = production.shovel_queue_peaks(loads).orderBy("day").collect()
+    assert [(str(r.day), r.most_waiting, r.crowded_seconds) for r in got] == [("2018-01-01", 2, 300.0), ("2018-01-02", 2, 300.5)]
+
+
+def test_downtime_subtotals_differ_from_null_codes(spark):
+    at = lambda h: dt.datetime(2018, 1, 1, h)
+    trans = spark.createDataFrame([("s", "T1", "A", None, at(0), at(2)), ("s", "T1", "A", "x", at(2), at(3)), ("s", "T2", None, None, at(0), at(4)),
+                                   ("s", "TEST", "A", "x", at(0), at(9)), ("s", "T1", "A", "x", at(3), at(2))],
+                                  "site string, EQUIP_IDENT string, STATUS_CODE string, SUB_STATUS_CODE string, START_TIMESTAMP timestamp, END_TIMESTAMP timestamp")
+    lists = spark.createDataFrame([("s", "unit", "T1", "", "N", None), ("s", "unit", "T2", "", "N", None), ("s", "unit", "TEST", "", "Y", None),
+                                   ("s", "downtime", "A", "x", None, "D_R&M")], "site string, ListName string, Code string, SubCode string, TEST string, Level_1 string")
+    got = {tuple(r)[1:] for r in cycle.cycle_downtime_hours(trans, lists).collect()}
+    assert got == {(1, "D", None, None, 1.0, 1, 1), (2, "D", "A", None, 1.0, 1, 1), (3, "D", "A", "x", 1.0, 1, 1),
+                   (1, "Unknown", None, None, 6.0, 2, 2), (2, "Unknown", "A", None, 2.0, 1, 1), (2, "Unknown", None, None, 4.0, 1, 1),
+                   (3, "Unknown", "A", None, 2.0, 1, 1), (3, "Unknown", None, None, 4.0, 1, 1)}

@@ -12,6 +12,7 @@ NAMES = [
     "late_rows_report", "catalogue_match_summary", "shift_calendar_coverage",
     "crew_attribution_check", "numeric_code_check", "payload_compliance",
     "material_reconciliation", "unit_reliability", "group_monthly_production", "shift_handover_gaps",
+    "shovel_queue_peaks", "cycle_downtime_hours",
 ]
 
 
