@@ -3,9 +3,14 @@ run over a folder of curated feeds."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulkit.operators import chains, estimates, payload
+from haulkit.operators import chains, estimates, haul_time, payload
+from haulkit.settings import checkpoint_root, curated_root
 from haulkit.sources.tables import Tables
 
 
@@ -36,6 +41,17 @@ def payload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload.payload_model(Tables(spark, tables_dir).truck_loads)
 
 
+def haul_time_model(spark: SparkSession, tables_dir: str, test_from: str = "2018-02-01") -> DataFrame:
+    """Fits the travel time model on hauls dumped before ``test_from``, saves it, and scores the later ones with the saved model."""
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    rows = haul_time.hauls(t.truck_dumps, t.truck_loads).filter("estimate is not null and seconds is not null and dumping is not null").checkpoint()
+    later = F.col("dumping") >= F.lit(test_from).cast("timestamp")
+    path = f"{curated_root(spark, 'haul-time-model')}/{uuid.uuid4().hex}"
+    haul_time.train(rows.filter(~later)).save(path)
+    return haul_time.errors(haul_time.predict(PipelineModel.load(path), rows.filter(later)))
+
+
 TRUCK_CHAIN_ORDER_SQL = """
 WITH RECURSIVE
 l AS (SELECT site, Id AS id, max(PrevDumpId) AS prev_dump FROM truck_loads GROUP BY site, Id),

@@ -55,6 +55,16 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
 
 
+def landed(rows: DataFrame, root: str, kept: list[str] | None = None) -> DataFrame:
+    """Adds what the ``path`` of each row's file says: ``source_file`` (relative to ``root``), ``zone``, ``site`` and
+    ``source_table``; or only ``source_file`` and those ``kept``."""
+    p = _relative(F.col("path"), root)
+    found = {"zone": F.regexp_extract(p, _LAYOUT, 1), "site": F.regexp_extract(p, _LAYOUT, 3),
+             "source_table": F.regexp_extract(F.regexp_extract(p, _LAYOUT, 6), _TABLE, 1)}
+    rows = rows.withColumns({"source_file": p} | {k: c for k, c in found.items() if kept is None or k in kept})
+    return rows if kept is None else rows.drop("path")
+
+
 def read_raw_feed(spark: SparkSession, root: str, source_table: str) -> DataFrame | None:
     """All raw Avro files of one feed under ``root/raw``, each row carrying
     the file it came from in ``source_file`` (relative to ``root``), or None
