@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulkit.jobs import landing, publishing
+from haulkit.plans.compaction import compact_curated_zone
 from haulkit.plans.daily_production import refresh_daily_production, with_delivery
+from haulkit.plans.ingest import ingest_raw_slices
 from haulkit.plans.site_slice import run_site_slice
 from haulkit.settings import checkpoint_root
 from haulkit.sources.parts import PartStore
@@ -54,6 +56,34 @@ def test_a_run_cut_short_changes_nothing(spark, store, monkeypatch, step):
     assert rows(store.read("a")) == before and len(store.folders("a")) == 1
 
 
+def test_parts_apart_and_checked_counts(spark, scratch):
+    store = PartStore(spark, f"{scratch}/apart", apart=True)
+    store.replace({"a": table(spark, ("x/1", 1), ("y", 2), ("y", 3))}, F.col("k"), expected={"a": 3})
+    with pytest.raises(RuntimeError, match="1 rows arrived, not 2"):
+        store.replace({"a": table(spark, ("y", 9))}, F.col("k"), expected={"a": 2})
+    store.replace({"a": table(spark, ("z", 4))}, F.col("k"), emptied=["x/1"])
+    assert rows(store.read("a")) == [("y", 2), ("y", 3), ("z", 4)]
+    assert rows(store.sizes("a")) == [("y", 1, 2), ("z", 1, 1)]
+
+
+def test_compaction_loses_and_doubles_nothing(spark, sf0001, scratch, monkeypatch):
+    t = Tables(spark, sf0001)
+    feeds = {"truck_loads": t.truck_loads, "truck_dumps": t.truck_dumps}
+    ingest_raw_slices(spark, t.landing_files.filter("source_table in ('StdShiftLoads', 'StdShiftDumps')"), feeds, f"{scratch}/curated")
+    store = PartStore(spark, f"{scratch}/merged", apart=True)
+    with monkeypatch.context() as m:
+        m.setattr(PartStore, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            compact_curated_zone(spark, f"{scratch}/curated", store)
+    assert store.tables() == []
+    first = rows(compact_curated_zone(spark, f"{scratch}/curated", store))
+    assert first and all(r[2] > r[3] == 1 for r in first)
+    single = spark.read.parquet(f"{scratch}/curated/truck_loads")
+    merged = store.read("StdShiftLoads").select(*single.columns)
+    assert merged.exceptAll(single).isEmpty() and merged.count() == single.count()
+    assert rows(compact_curated_zone(spark, f"{scratch}/curated", store)) == first
+
+
 def test_two_runs_at_once_dont_overwrite_each_other(spark, store):
     store.replace({"a": table(spark, ("x", 1))}, F.col("k"))
     version, manifest = store._latest()

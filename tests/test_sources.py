@@ -1,7 +1,9 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
 
+from haulkit.sources.avro_probe import probe_avro
 from haulkit.sources.files import (
     AVRO_FORMAT,
     profile_stored_files,
@@ -106,3 +108,16 @@ def test_raw_avro_zone_listing_and_ingest(spark, sf0001, scratch):
     assert report[f"{slice_dir}/[fms].[StdShiftLoads]_99999998.avro"] == (0, "ingested")
     # Zero-byte files are invisible to Spark's file listing.
     assert f"{slice_dir}/[fms].[StdShiftLoads]_99999999.avro" not in report
+
+
+def test_avro_probe_counts_rows_and_finds_broken_files(spark, scratch):
+    spark.range(50_000).repartition(1).write.format(AVRO_FORMAT).save(f"{scratch}/good")
+    spark.range(0).repartition(1).write.format(AVRO_FORMAT).save(f"{scratch}/empty")
+    data = open(glob.glob(f"{scratch}/good/part-*")[0], "rb").read()
+    assert len(data) > 100_000
+    for name, part in {"cut": data[:-1000], "changed": data[:-16] + b"x" * 16, "text": b"Obj text", "header": data[:20]}.items():
+        os.makedirs(f"{scratch}/{name}")
+        open(f"{scratch}/{name}/part-0.AVRO", "wb").write(part)
+    found = {r.path.split("/")[-2]: (r.rows, r.status) for r in probe_avro(spark, scratch).collect()}
+    assert found == {"good": (50_000, "Success"), "empty": (0, "Failed")} | {
+        name: (None, "Unreadable") for name in ("cut", "changed", "text", "header")}
