@@ -2,10 +2,10 @@
 
 A text that says what a template says becomes much smaller when the compressor
 already knows the template. A document is cut into overlapping blocks, somewhat longer
-than the template, and blocks that hold most of its words are aligned with it. The passage found is
-compressed with the template as a raw dictionary. Where several templates fit a passage, their
-words decide, then the bytes they save. Words that differ are reported, so that a
-changed version number or clause is seen.
+than the template. Blocks that may hold its words are compressed with the template as a raw dictionary,
+and only those that shrink enough are looked at further. Of several templates that fit a passage, the one that saves
+most bytes wins. Its wording then confirms it: most of its words must stand there in order. Words
+that differ are reported, so that a changed version number or clause is seen.
 
 Blocks run over line ends, so wrapped notices and whole licence texts are
 found as well as short notices within long lines.
@@ -72,6 +72,8 @@ MARKERS = r"(?i)licen[cs]|copyright|copyleft|public domain|all rights reserved|c
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 #: Bytes that aren't ASCII letters or digits become spaces.
 SPACED = bytes(b if b < 128 and chr(b).isalnum() else 32 for b in range(256))
+#: A block is looked at when a template saves more than this part of what it saves on itself.
+LEAST_SAVED = 0.4
 #: In an alignment, a shared word outweighs this many foreign words in between.
 GAP = 8
 _ONE = 1 << 32
@@ -100,11 +102,20 @@ def _compressor(template: str | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=known or None)
 
 
-@lru_cache(1 << 16)
+@lru_cache(1 << 14)
+def compressed(passage: str, template: str | None = None) -> int:
+    """Bytes of ``passage`` once compressed, by a compressor that knows ``template``."""
+    return len(_compressor(template).compress(passage.lower().encode()))
+
+
+def saved_bytes(template: str, passage: str) -> int:
+    """How many of the compressed bytes of ``passage`` knowing ``template`` saves."""
+    return compressed(passage) - compressed(passage, template)
+
+
 def saved_by(template: str, passage: str) -> float:
-    """Part of the compressed bytes of ``passage`` that knowing ``template`` saves."""
-    data = passage.lower().encode()
-    return 1 - len(_compressor(template).compress(data)) / len(_compressor(None).compress(data))
+    """The same as a part of all its compressed bytes."""
+    return saved_bytes(template, passage) / compressed(passage)
 
 
 class Scanner:
@@ -117,6 +128,7 @@ class Scanner:
         self.own = [np.array([self.ids[w] for w in words]) for words in self.words]
         self.counts = np.array([np.bincount(own, minlength=len(self.ids) + 1) for own in self.own])
         self.need = np.array([max(1, int(np.ceil(least_shared * len(own)))) for own in self.own])
+        self.worth = [saved_bytes(text, text) for _, text in self.known]
         # A passage must hold one of the words that fewest licences share, such as the licence's name.
         licences = Counter(w for _, w in {(name, w) for (name, _), words in zip(self.known, self.words) for w in words})
         # Words that splitting at all but ASCII letters and digits finds; others are taken to be everywhere.
@@ -128,13 +140,16 @@ class Scanner:
             least = min(licences[w] for w in named)
             self.telling.append([self.ids[w] for w in named if licences[w] == least])
 
-    def _passages(self, t: int, text: np.ndarray):
-        """``(shared words, start, end)`` of all passages of ``text`` that follow template ``t``."""
+    def _passages(self, t: int, text: np.ndarray, between):
+        """``(shared words, start, end)`` of all passages of ``text`` that follow template ``t``.
+        ``between`` gives the characters from one word up to another."""
         own, need, counts = self.own[t], self.need[t], self.counts[t]
         # Passages up to ``step`` words long lie in one of the blocks as a whole.
         step = len(own) + max(16, len(own) // 4)
         held = np.bincount(np.flatnonzero(counts[text]) // step, minlength=-(-len(text) // step) + 1)
         for at in (np.flatnonzero(held[:-1] + held[1:] >= need) * step).tolist():
+            if saved_bytes(self.known[t][1], between(at, min(at + 2 * step, len(text)))) <= LEAST_SAVED * self.worth[t]:
+                continue
             block = text[at:at + 2 * step].copy()
             while np.minimum(np.bincount(block, minlength=len(counts)), counts).sum() >= need:
                 shared, start, end = align(own, block)
@@ -160,10 +175,11 @@ class Scanner:
             places = [m.span() for m in WORD.finditer(text)]
             words = [text[a:b].lower() for a, b in places]
             ids = np.array([self.ids.get(w, 0) for w in words], np.int64)
+            between = lambda a, b: text[places[a][0]:places[b - 1][1]]
             for t in likely.tolist():
-                for shared, a, b in self._passages(t, ids):
-                    score = GAP * (2 * shared - len(self.own[t])) - (b - a - shared)
-                    found.append((-score, -saved_by(self.known[t][1], text[places[a][0]:places[b - 1][1]]), t, a, b, shared))
+                for shared, a, b in self._passages(t, ids, between):
+                    differ = len(self.own[t]) + b - a - 2 * shared
+                    found.append((-saved_bytes(self.known[t][1], between(a, b)), differ, t, a, b, shared))
         for tag in tags:
             a, b = (bisect_left(places, (at, at)) for at in tag.span())
             taken.append((a, b))

@@ -3,7 +3,8 @@
 Rules name hosts and paths that are allowed or blocked. Where no rule fits, the link
 graph decides: trust spreads from allowed hosts along their links (personalised
 PageRank), distrust from blocked hosts against the links, to those who point at
-them. A host is blocked when distrust makes up too large a part of both. Hosts that
+them. Both are set against what the host would get if all hosts were seeds, so that they don't grow with its
+links. A host is blocked when it has more distrust than an ordinary one, and too much next to its trust. Hosts that
 are only named, and the domains above a host, pass both on though they have no pages.
 
 Only pairs of hosts are shuffled, added up before that, so a host with very
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from haulkit.llm.line_dedup import ascii_lower
 from haulkit.llm.storage import stored
 
-#: Host names as they stand in links, addresses and notices of a page.
+#: Attributes that link to other pages or files, and the host in those with a full address.
+LINK = r"(?i)\b(?:href|src|action)\s*="
+LINKED_HOST = LINK + r"\s*[\"']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#\"'\s>]+)"
+#: Host names as they stand in addresses and notices of a page without links.
 HOST_NAME = r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 #: Domains such as co.uk, whose subdomains have nothing to do with each other.
 SHARED_DOMAIN = r"^(com?|org?|net?|ac|edu|gov?|gob|mil)\.[a-z]{2}$"
@@ -46,17 +50,22 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _spread(edges: DataFrame, seeds: DataFrame, rounds: int, damping: float, name: str) -> DataFrame:
-    """``(host, name)``: mass from the seeds after some rounds along ``(source, target, share)``."""
-    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
-    start = seeds.select("host", (F.col("weight") / total).alias("mass"))
-    now = start
-    for _ in range(rounds):
-        moved = now.join(edges, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass"))
-        kept = start.select("host", (F.col("mass") * (1 - damping)).alias("mass"))
-        now = stored(moved.unionByName(kept).groupBy("host").agg(F.sum("mass").alias("mass")), name)
-    return now.withColumnRenamed("mass", name)
+def _spread(edges: DataFrame, nodes: DataFrame, seeds: DataFrame, damping: float, name: str, least_change: float = 0.02) -> DataFrame:
+    """``(host, name)``: what each of ``nodes`` gets from the seeds along ``(source, target, share)``, relative to what it
+    would get if every node were a seed. Goes on until a round moves less than ``least_change`` of all mass."""
+    weight = seeds.agg(F.sum("weight")).first()[0] or 1.0
+    start = stored(nodes.join(seeds, "host", "left").select("host", (F.coalesce("weight", F.lit(0.0)) / weight).alias("mass"), F.lit(1 / max(1, nodes.count())).alias("usual")), name)
+    columns, now = ["mass", "usual"], start
+    while True:
+        moved = now.join(edges, F.col("host") == F.col("source")).select(F.col("target").alias("host"), *((F.col(c) * F.col("share") * damping).alias(c) for c in columns))
+        kept = start.select("host", *((F.col(c) * (1 - damping)).alias(c) for c in columns))
+        old = now.select("host", *((-F.col(c)).alias(f"old_{c}") for c in columns))
+        after = stored(moved.unionByName(kept).unionByName(old, allowMissingColumns=True).groupBy("host").agg(
+            *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in [*columns, "old_mass", "old_usual"])), name)
+        change = after.agg(*(F.sum(F.abs(F.col(c) + F.col(f"old_{c}"))) for c in columns)).first()
+        now = after.select("host", *columns)
+        if max(x or 0.0 for x in change) < least_change:
+            return now.select("host", (F.col("mass") / F.col("usual")).alias(name))
 
 
 def _shares(links: DataFrame, source: str, target: str) -> DataFrame:
@@ -76,22 +85,25 @@ def _domains(hosts: DataFrame) -> DataFrame:
             .select(F.col("pair")["0"].alias("host"), F.col("pair")["1"].alias("to")))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], rounds: int = 6, damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for each row of ``pages``.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``. A host links to the hosts its
-    pages name, and each domain and the one above it link to each other. Hosts with pages under a rule are seeds,
-    by the share of their pages; so are hosts without pages that a rule covers as a whole. Without a rule, a page is blocked if distrust is over
-    ``threshold`` of its host's trust and distrust, and allowed otherwise, so
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``. A host links to the hosts that the link attributes of its pages
+    name, or their texts where they have no such attributes. Each domain and the one above it link to each other. Hosts with
+    pages that are allowed are seeds of trust, by the share of these pages. Seeds of distrust are hosts that a rule
+    blocks as a whole; a blocked path says nothing against other pages. Without a rule, a page is blocked if its host's ``distrust`` is
+    1, that of an ordinary host, or more, and over ``threshold`` of ``trust`` and ``distrust`` together. It is allowed otherwise, so
     also where neither reaches. A url that is null or has no host is judged like a host of its own.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     rule = rule_for(F.col("host"), F.col("path"), rules)
-    named = F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(HOST_NAME), F.lit(0)), F.lower))
+    html = F.coalesce("html", F.lit(""))
+    named = F.array_distinct(F.transform(F.when(html.rlike(LINK), F.regexp_extract_all(html, F.lit(LINKED_HOST), F.lit(1)))
+                                         .otherwise(F.regexp_extract_all(html, F.lit(HOST_NAME), F.lit(0))), F.lower))
     seen = stored(judged.select("page_id", "host", "path", rule.alias("rule"), named.alias("named")), "pages")
 
-    hosts = seen.groupBy("host").agg(F.count("*").alias("pages"), *(
-        F.count_if(F.col("rule").isin([r for r, v in rules.items() if v == verdict])).alias(verdict) for verdict in ("allow", "block")))
+    speak = {"allow": [r for r, v in rules.items() if v == "allow"], "block": [r for r, v in rules.items() if v == "block" and not r.partition("/")[2]]}
+    hosts = seen.groupBy("host").agg(F.count("*").alias("pages"), *(F.count_if(F.col("rule").isin(speak[v])).alias(v) for v in speak))
     hosts = stored(hosts, "hosts")
     named = seen.select("host", F.explode("named").alias("to")).distinct()
     domains = _domains(hosts.select("host").unionByName(named.select(F.col("to").alias("host"))).distinct())
@@ -101,12 +113,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], rounds: int = 6, damping
     unseen = unseen.select("host", rule_for(F.col("host"), F.lit("/"), rules).alias("rule")).filter("rule is not null")
 
     def seeds(verdict: str) -> DataFrame:
-        covered = unseen.filter(F.col("rule").isin([r for r, v in rules.items() if v == verdict])).select("host", F.lit(1.0).alias("weight"))
+        covered = unseen.filter(F.col("rule").isin(speak[verdict])).select("host", F.lit(1.0).alias("weight"))
         return stored(hosts.filter(F.col(verdict) > 0).select("host", (F.col(verdict) / F.col("pages")).alias("weight")).unionByName(covered), "seeds")
 
-    trust = _spread(_shares(links, "host", "to"), seeds("allow"), rounds, damping, "trust")
-    distrust = _spread(_shares(links, "to", "host"), seeds("block"), rounds, damping, "distrust")
+    nodes = stored(hosts.select("host").unionByName(links.select("host")).unionByName(links.select(F.col("to").alias("host"))).distinct(), "nodes")
+    trust = _spread(stored(_shares(links, "host", "to"), "shares"), nodes, seeds("allow"), damping, "trust")
+    distrust = _spread(stored(_shares(links, "to", "host"), "shares"), nodes, seeds("block"), damping, "distrust")
     rated = hosts.select("host").join(trust, "host", "left").join(distrust, "host", "left").fillna(0.0, ["trust", "distrust"])
     verdict = reduce(lambda other, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(other), rules,
-                     F.when(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), "block").otherwise("allow"))
+                     F.when((F.col("distrust") >= 1) & (F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))), "block").otherwise("allow"))
     return seen.join(rated, "host").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from haulkit.llm.licence_scan import TEMPLATES, scan_licences
+from haulkit.llm import licence_scan
+from haulkit.llm.licence_scan import TEMPLATES, Scanner, scan_licences
 from haulkit.llm.neighbours import nearest
 from haulkit.llm.packing import pack_documents, sequences
 from haulkit.llm.quality import score_quality, train
@@ -120,7 +121,35 @@ def test_trust_and_distrust_reach_hosts_without_rules(spark):
     got = {r.page_id: (r.verdict, r.trust > 0, r.distrust > 0) for r in
            judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
     blocked, allowed, unknown = ("block", False, True), ("allow", True, False), ("allow", False, False)
-    assert got == {1: blocked, 2: blocked, 3: allowed, 4: allowed, 5: blocked, 6: blocked, 7: unknown, 8: unknown}
+    # A blocked path says nothing against other pages of the domain.
+    assert got == {1: ("block", False, False), 2: unknown, 3: allowed, 4: allowed, 5: blocked, 6: blocked, 7: unknown, 8: unknown}
+
+
+def test_trust_equals_plain_page_rank(spark):
+    rng = np.random.default_rng(9)
+    hosts = [f"h{i}.{'net' if i % 7 == 0 else 'org' if i % 5 == 0 else 'com'}" for i in range(40)]
+    links = {i: sorted({*rng.integers(0, 40, rng.integers(0, 5)).tolist()} - {i}) for i in range(40)}
+    # Links count, names in a text with links don't.
+    pages = [(i, f"http://{hosts[i]}/fr/", "<p>ASP.NET style.css " + "".join(f'<a href="//{hosts[j]}/x">' for j in links[i]) + '<img src="a.png">') for i in range(40)]
+    found = {r.host: r for r in judge_urls(spark.createDataFrame(pages + pages[:3], "page_id long, url string, html string"), {"net/": "block", "org/fr/": "allow"}).collect()}
+    step = np.zeros((40, 40))
+    for i, to in links.items():
+        step[i, to] = 1 / max(1, len(to))
+    back = (step > 0).T / np.maximum(1, (step > 0).sum(0))[:, None]
+
+    def rank(step, seeds):
+        start = now = seeds / seeds.sum()
+        for _ in range(200):
+            now = 0.85 * now @ step + 0.15 * start
+        return now
+    for name, way, end in (("trust", step, "org"), ("distrust", back, "net")):
+        plain = rank(way, np.array([h.endswith(end) for h in hosts], float)) / rank(way, np.ones(40))
+        assert np.allclose([found[h][name] for h in hosts], plain, atol=0.15)
+    assert {r.verdict for h, r in found.items() if h.endswith("com")} == {"allow", "block"}
+
+
+def test_empty_pages(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), {"net/": "block"}).count() == 0
 
 
 def test_quality_on_held_out_documents(docs_of, spark):
@@ -143,6 +172,14 @@ def test_licence_wording(docs_of):
     assert got == {1: ("MIT", True, ""), 2: ("Apache-2.0", False, "2.0 > 1.1"), 3: (None, False, "")}
 
 
+def test_compression_decides_on_licences(monkeypatch):
+    text = "Released under the MIT License.\n" + "other words " * 40 + "Licensed under CC BY-NC 4.0."
+    names = lambda: [row[2] for row in Scanner(TEMPLATES).scan(text, marked=False)]
+    assert names() == ["MIT", "CC-BY-NC-4.0"]
+    monkeypatch.setattr(licence_scan, "compressed", lambda passage, template=None: 100)
+    assert names() == []
+
+
 def test_licence_notices_within_long_lines(docs_of):
     filler = [f"word{i}" for i in range(3000)]
     line = " ".join([*filler[:1000], "Released under the MIT License.", *filler[1000:], "Licensed under CC BY-NC 4.0.", *filler])
