@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulkit.llm.line_dedup import ascii_lower
@@ -50,22 +50,26 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _spread(edges: DataFrame, nodes: DataFrame, seeds: DataFrame, damping: float, name: str, least_change: float = 0.02) -> DataFrame:
-    """``(host, name)``: what each of ``nodes`` gets from the seeds along ``(source, target, share)``, relative to what it
-    would get if every node were a seed. Goes on until a round moves less than ``least_change`` of all mass."""
-    weight = seeds.agg(F.sum("weight")).first()[0] or 1.0
-    start = stored(nodes.join(seeds, "host", "left").select("host", (F.coalesce("weight", F.lit(0.0)) / weight).alias("mass"), F.lit(1 / max(1, nodes.count())).alias("usual")), name)
+def _spread(edges: DataFrame, nodes: DataFrame, seeds: DataFrame, damping: float, least_change: float = 0.02) -> DataFrame:
+    """``(host, what, mass)``: what each of ``nodes`` gets of each kind of mass (``what``) from its seeds along ``(source,
+    target, what, share)``, relative to what it would get if every node were a seed. All kinds spread in the same
+    rounds, until one moves less than ``least_change`` of all mass."""
+    weights = seeds.groupBy("what").agg(F.sum("weight").alias("total"))  # a row for each kind
+    own = seeds.join(F.broadcast(weights), "what").select("host", "what", (F.col("weight") / F.col("total")).alias("mass"))
+    start = stored(nodes.withColumn("what", F.explode(F.array(F.lit("trust"), F.lit("distrust")))).join(own, ["host", "what"], "left").select(
+        "host", "what", F.coalesce("mass", F.lit(0.0)).alias("mass"), F.lit(1 / max(1, nodes.count())).alias("usual")), "start")
     columns, now = ["mass", "usual"], start
     while True:
-        moved = now.join(edges, F.col("host") == F.col("source")).select(F.col("target").alias("host"), *((F.col(c) * F.col("share") * damping).alias(c) for c in columns))
-        kept = start.select("host", *((F.col(c) * (1 - damping)).alias(c) for c in columns))
-        old = now.select("host", *((-F.col(c)).alias(f"old_{c}") for c in columns))
-        after = stored(moved.unionByName(kept).unionByName(old, allowMissingColumns=True).groupBy("host").agg(
-            *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in [*columns, "old_mass", "old_usual"])), name)
-        change = after.agg(*(F.sum(F.abs(F.col(c) + F.col(f"old_{c}"))) for c in columns)).first()
-        now = after.select("host", *columns)
-        if max(x or 0.0 for x in change) < least_change:
-            return now.select("host", (F.col("mass") / F.col("usual")).alias(name))
+        moved = now.withColumnRenamed("host", "source").join(edges, ["source", "what"]).select(
+            F.col("target").alias("host"), "what", *((F.col(c) * F.col("share") * damping).alias(c) for c in columns))
+        kept = start.select("host", "what", *((F.col(c) * (1 - damping)).alias(c) for c in columns))
+        old = now.select("host", "what", *(F.col(c).alias(f"old_{c}") for c in columns))
+        after = moved.unionByName(kept).unionByName(old, allowMissingColumns=True).groupBy("host", "what").agg(
+            *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in [*columns, "old_mass", "old_usual"]))
+        change = Observation()
+        now = stored(after.observe(change, *(F.sum(F.abs(F.col(c) - F.col(f"old_{c}"))).alias(c) for c in columns)), "spread").select("host", "what", *columns)
+        if max(change.get[c] or 0.0 for c in columns) < least_change:
+            return now.select("host", "what", (F.col("mass") / F.col("usual")).alias("mass"))
 
 
 def _shares(links: DataFrame, source: str, target: str) -> DataFrame:
@@ -112,14 +116,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, t
     unseen = links.select("host").unionByName(links.select(F.col("to").alias("host"))).distinct().join(hosts, "host", "left_anti")
     unseen = unseen.select("host", rule_for(F.col("host"), F.lit("/"), rules).alias("rule")).filter("rule is not null")
 
-    def seeds(verdict: str) -> DataFrame:
+    def seeds(verdict: str, what: str) -> DataFrame:
         covered = unseen.filter(F.col("rule").isin(speak[verdict])).select("host", F.lit(1.0).alias("weight"))
-        return stored(hosts.filter(F.col(verdict) > 0).select("host", (F.col(verdict) / F.col("pages")).alias("weight")).unionByName(covered), "seeds")
+        return (hosts.filter(F.col(verdict) > 0).select("host", (F.col(verdict) / F.col("pages")).alias("weight"))
+                .unionByName(covered).withColumn("what", F.lit(what)))
 
     nodes = stored(hosts.select("host").unionByName(links.select("host")).unionByName(links.select(F.col("to").alias("host"))).distinct(), "nodes")
-    trust = _spread(stored(_shares(links, "host", "to"), "shares"), nodes, seeds("allow"), damping, "trust")
-    distrust = _spread(stored(_shares(links, "to", "host"), "shares"), nodes, seeds("block"), damping, "distrust")
-    rated = hosts.select("host").join(trust, "host", "left").join(distrust, "host", "left").fillna(0.0, ["trust", "distrust"])
+    edges = stored(_shares(links, "host", "to").withColumn("what", F.lit("trust")).unionByName(
+        _shares(links, "to", "host").withColumn("what", F.lit("distrust"))), "edges")
+    spread = _spread(edges, nodes, stored(seeds("allow", "trust").unionByName(seeds("block", "distrust")), "seeds"), damping)
+    of = lambda what: F.coalesce(F.sum(F.when(F.col("what") == what, F.col("mass"))), F.lit(0.0)).alias(what)
+    rated = spread.groupBy("host").agg(of("trust"), of("distrust"))
     verdict = reduce(lambda other, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(other), rules,
                      F.when((F.col("distrust") >= 1) & (F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))), "block").otherwise("allow"))
     return seen.join(rated, "host").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
