@@ -20,6 +20,7 @@ from bisect import bisect_left, insort
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,22 @@ from haulkit.llm.words import blocks_of_texts
 
 BLOCK_PIECES = 4000
 ISLANDS = 2
+IDS_AT_ONCE = 4_000_000
+
+
+def squeeze(ids: np.ndarray, codec: zstandard.ZstdCompressor) -> bytes:
+    """Token ids in little room: first the lowest byte of each, then the next ones, which are mostly alike."""
+    return codec.compress(np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def expand(data: bytes, codec: zstandard.ZstdDecompressor) -> np.ndarray:
+    """The ids that ``squeeze`` was given."""
+    return np.ascontiguousarray(np.frombuffer(codec.decompress(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _pieces(path: str, capacity: int, end_id: int, with_ids: bool):
     def run(batches):
-        encoder = tokenizer(path)
+        encoder, codec = tokenizer(path), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for row, to, data, offsets in blocks_of_texts(batch.column("text")):
                 ids, at = encoder.encode(data, offsets)
@@ -42,15 +54,28 @@ def _pieces(path: str, capacity: int, end_id: int, with_ids: bool):
                     own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                     for piece, start in enumerate(range(0, len(own), capacity)):
                         part = own[start:start + capacity]
-                        out.append((row + i, piece, start, len(part), zlib.crc32(part), part.astype(np.int32) if with_ids else None))
+                        out.append((row + i, piece, start, len(part), zlib.crc32(part), squeeze(part, codec) if with_ids else None))
                 rows, piece, start, length, crc, part = zip(*out)
                 columns = {"doc_id": batch.column("doc_id").take(pa.array(rows)), "piece": pa.array(piece, pa.int32()),
                            "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(part, pa.list_(pa.int32()))} if with_ids else {}))
+                yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(part, pa.binary())} if with_ids else {}))
         encoder.forget()
     return run
 
 
+def _expanded(batches):
+    """Rows with ``ids`` as numbers again, in batches of a bounded number of ids."""
+    codec = zstandard.ZstdDecompressor()
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        block = np.cumsum(batch.column("length").to_numpy()) // IDS_AT_ONCE
+        for first, rows in zip(*np.unique(block, return_index=True, return_counts=True)[1:]):
+            some = batch.slice(first, rows)
+            ids = [expand(x, codec) for x in some.column(at).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield some.set_column(at, "ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+
+
 def best_fit(lengths: np.ndarray, items: np.ndarray, bins: np.ndarray, room: np.ndarray, capacity: int) -> np.ndarray:
     """Puts ``items``, longest first, each where it leaves least room; returns the room of all bins."""
     room = room.tolist()
@@ -176,11 +201,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     ``sequence_id``, ``offset`` in the sequence and, if asked for, ``ids``.
     Repeated rows are packed as often as they occur.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     pieces = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
         _pieces(tokenizer_path, capacity, end_id, with_ids), schema)
     pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
-    return pieces.join(pack(pieces.select("piece_id", "length"), capacity), "piece_id").drop("piece_id")
+    # Places are small beside ids: hashed, they spare the sort of the ids.
+    places = pack(pieces.select("piece_id", "length"), capacity).hint("shuffle_hash")
+    packed = pieces.join(places, "piece_id").drop("piece_id")
+    if not with_ids:
+        return packed
+    return packed.mapInArrow(_expanded, ", ".join(f"{c} {'array<int>' if c == 'ids' else t}" for c, t in packed.dtypes))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
