@@ -9,7 +9,7 @@ result, which makes a replayed batch harmless; with the checkpoint, a
 restart neither loses nor doubles a row.
 
 Late rows are never dropped: no watermark bounds the state, which holds
-one entry per distinct row seen (use the RocksDB state store provider for
+one digest per distinct row seen (use the RocksDB state store provider for
 large inputs) plus one per aggregate group.
 """
 
@@ -26,23 +26,25 @@ from haulkit.settings import DEFAULT_DISPATCH
 from haulkit.sources.parts import PartStore
 
 
-def _unique(rows: DataFrame) -> DataFrame:
-    cols = [c for c in rows.columns if c not in DELIVERY_COLUMNS]
-    return rows.select(*cols).dropDuplicates()
+def _unique(rows: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns of each distinct row. The state keeps a digest of the row in place of its columns."""
+    # JSON names its fields and leaves out NULLs, so different rows have different texts.
+    row = F.to_json(F.struct(*(c for c in rows.columns if c not in DELIVERY_COLUMNS)))
+    return rows.select(*needed, F.unhex(F.sha2(row, 256)).alias("_digest")).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def unit_downtime_totals(status_stream: DataFrame) -> DataFrame:
     """Running seconds and events per site, unit and status type."""
     s = status_stream.filter(F.col("Timestamp").isNotNull() & F.col("Duration").isNotNull()
                              & (F.col("Duration") >= 0))
-    s = with_unit(_unique(s))
+    s = with_unit(_unique(s, "site", "Eqmt", "AuxEqmt", "Status", "Duration"))
     return s.groupBy("site", "equipment", F.col("Status").alias("status")).agg(
         F.sum("Duration").alias("seconds"), F.count(F.lit(1)).alias("events"))
 
 
 def hourly_dump_tons(dump_stream: DataFrame) -> DataFrame:
     """Dumps and tonnes per site and clock hour of the dumping time (UTC)."""
-    d = _unique(dump_stream).withColumn("_t", text_to_timestamp("DumpingTimestamp"))
+    d = _unique(dump_stream, "site", "DumpingTimestamp", "Tons").withColumn("_t", text_to_timestamp("DumpingTimestamp"))
     g = d.filter(F.col("_t").isNotNull()).groupBy("site", F.window("_t", "1 hour")).agg(
         F.count(F.lit(1)).alias("dumps"), F.coalesce(F.sum("Tons"), F.lit(0.0)).alias("tons"))
     return g.select("site", F.col("window.start").alias("window_start"), "dumps", "tons")
@@ -85,18 +87,41 @@ def publish_complete(result: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
+def _folder(path: str) -> F.Column:
+    """The folder of a raw file: one slice of one site's feed system."""
+    return F.regexp_extract(path, "^(.*)/", 1)
+
+
+def arrange_by_folder(store: PartStore, feeds: dict[str, DataFrame]) -> None:
+    """Copies feed rows into ``store`` once, sorted by the folder of the file that brought them, so that the rows of a
+    few files can be read without a scan of everything. Folders copied again replace their earlier rows."""
+    store.replace(feeds, _folder("source_file"))
+
+
+def rows_of_files(store: PartStore, files: DataFrame) -> dict[str, DataFrame]:
+    """The arranged feed rows in the folders of ``files``; the filter on folders reaches the scan."""
+    folders = [r[0] for r in files.select(_folder("file_path")).distinct().collect()]
+    return {table: store.read(table, folders) for table in store.tables()}
+
+
 def ingest_new_files(spark: SparkSession, listing_stream: DataFrame,
-                     feeds: dict[str, DataFrame], curated_root: str, checkpoint: str,
+                     raw: PartStore, curated_root: str, checkpoint: str,
                      app: str = DEFAULT_DISPATCH.app, available_now: bool = True) -> StreamingQuery:
     """Ingests raw files as their landing rows stream in: each non-empty file
     once (a file listed again is ignored), written as one curated output
-    stamped with lineage. A batch replayed after a failure rewrites the same
+    stamped with lineage. ``raw`` holds the feed rows by folder (see
+    ``arrange_by_folder``), and a batch reads only the folders of its files. A batch replayed after a failure rewrites the same
     outputs, so every file lands exactly once."""
     files = (listing_stream.filter((F.col("zone") == "raw") & (F.col("size_bytes") > 0))
              .dropDuplicates(["file_path"]))
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
-        ingest_files(spark, batch, feeds, curated_root, app)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                ingest_files(spark, batch, rows_of_files(raw, batch), curated_root, app)
+        finally:
+            batch.unpersist()
 
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulkit.jobs import landing as jobs
 from haulkit.plans import ingest
+from haulkit.sources.parts import PartStore
 from haulkit.sources.tables import Tables
 from tests.oracle import assert_same
 
@@ -185,13 +186,39 @@ def test_a_failing_feed_leaves_the_others_ingested(spark, scratch):
     assert ingest.ingest_log(spark, scratch).count() == 2
 
 
-def test_upsert_keeps_its_layout_and_reads_only_touched_ranges(spark, scratch):
+def test_a_delivery_rewrites_only_the_pieces_that_hold_its_keys(spark, scratch):
     from haulkit.plans import upsert
-    landing = spark.createDataFrame([("f1", 1), ("f2", 2)], "file_path string, landed_at long")
-    rows = lambda f, ids: spark.createDataFrame([("s", i, f) for i in ids], "site string, Id long, source_file string")
-    upsert.upsert(spark, scratch, rows("f1", range(100)), landing, ["site", "Id"], span=10)
-    before = {r[0] for r in spark.read.parquet(scratch).select("_metadata.file_path").distinct().collect()}
-    now = upsert.upsert(spark, scratch, rows("f2", [95, 101]), landing, ["site", "Id"], span=1000)
-    after = {r[0] for r in spark.read.parquet(scratch).select("_metadata.file_path").distinct().collect()}
-    assert now.count() == 101 and {r["Id"] for r in now.filter("source_file = 'f2'").collect()} == {95, 101}
-    assert len(before & after) == 9
+    landing = spark.createDataFrame([(f"f{i}", i) for i in range(12)], "file_path string, landed_at long")
+    rows = lambda f, ids, site="s": spark.createDataFrame([(site, i, f) for i in ids], "site string, Id long, source_file string")
+    store = PartStore(spark, scratch)
+    sizes = lambda: {r["part"]: r["rows"] for r in store.sizes(upsert.ROWS).collect()}
+    # Every file has keys from the whole range, so that ranges alone would find all pieces.
+    for i in range(5):
+        upsert.upsert(spark, scratch, rows(f"f{i}", range(i, 100_000, 5000)), landing, ["site", "Id"], piece_rows=20)
+    before = sizes()
+    assert sorted(before.values()) == [20] * 5
+    now = upsert.upsert(spark, scratch, rows("f9", [5003, 10_003, 7]), landing, ["site", "Id"], piece_rows=20)
+    assert now.count() == 101 and {r["Id"] for r in now.filter("source_file = 'f9'").collect()} == {7, 5003, 10_003}
+    assert len(before.keys() & sizes().keys()) == 4
+    # The same number at another site, and none at all, are other keys.
+    before = sizes()
+    now = upsert.upsert(spark, scratch, rows("f10", [5003, None, -1, 0], "t"), landing, ["site", "Id"], piece_rows=8)
+    assert now.count() == 105 and before.items() <= sizes().items()
+    # An older delivery that comes late changes nothing, and neither does an empty one.
+    assert upsert.upsert(spark, scratch, rows("f1", [5003]), landing, ["site", "Id"]).filter("source_file = 'f9'").count() == 3
+    assert upsert.upsert(spark, scratch, rows("f1", []), landing, ["site", "Id"]).count() == 105
+
+
+def test_one_day_of_loads_leaves_most_pieces_untouched(spark, sf001, scratch):
+    from haulkit.plans import upsert
+    t = Tables(spark, sf001)
+    store = PartStore(spark, scratch)
+    upsert.upsert(spark, scratch, t.truck_loads, t.landing_files, ["site", "Id"], piece_rows=100)
+    before = {r["part"] for r in store.sizes(upsert.ROWS).collect()}
+    day = t.landing_files.filter("zone = 'raw' and source_table = 'StdShiftLoads'").agg(F.max(F.substring("slice", 1, 10))).first()[0]
+    files = t.landing_files.filter(F.col("slice").startswith(day)).select(F.col("file_path").alias("source_file"))
+    late = t.truck_loads.join(files, "source_file", "left_semi")
+    assert late.count() > 0
+    upsert.upsert(spark, scratch, late, t.landing_files, ["site", "Id"], piece_rows=100)
+    after = {r["part"] for r in store.sizes(upsert.ROWS).collect()}
+    assert len(before & after) > 0.8 * len(before)

@@ -11,6 +11,7 @@ from haulkit.plans.site_slice import run_site_slice
 from haulkit.settings import checkpoint_root
 from haulkit.sources.parts import PartStore
 from haulkit.sources.tables import Tables
+from haulkit.streaming import continuous
 from haulkit.streaming.continuous import fleet_board, publish_board
 from tests.oracle import assert_same
 
@@ -168,3 +169,26 @@ def test_fleet_board_keeps_one_event_for_each_unit(spark, store, scratch):
         seen.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
     assert rows(store.read("fleet_board").withColumn("status_since", F.unix_seconds("status_since"))) == board
     assert seen == [2, 2, 2]
+
+
+def test_a_stream_reads_only_the_folders_of_its_files(spark, store, scratch, capsys):
+    feed = spark.createDataFrame([(i, "s", f"raw/s/2024/01/{i % 9 + 1:02d}/[src].[StdShiftLoads]_{i % 2}.avro") for i in range(90)],
+                                 "Id long, site string, source_file string")
+    continuous.arrange_by_folder(store, {"truck_loads": feed})
+    names = [r[0] for r in feed.select("source_file").distinct().orderBy("source_file").collect()]
+    listed = lambda paths: spark.createDataFrame([("raw", 1, p, "StdShiftLoads", "s", p[6:16]) for p in paths],
+                                                 "zone string, size_bytes long, file_path string, source_table string, site string, slice string")
+    one = continuous.rows_of_files(store, listed(names[:1]))["truck_loads"]
+    one.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters" in plan and "raw/s/2024/01/01" in plan
+    assert {r[0] for r in one.select(F.substring("source_file", 1, 16)).collect()} == {"raw/s/2024/01/01"}
+    # The second run finds one file again and one that is new.
+    landing, out = f"{scratch}/listing", f"{scratch}/curated"
+    for paths in (names[:2], names[1:3] + names[5:6]):
+        listed(paths).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(listed(names).schema).parquet(landing)
+        continuous.ingest_new_files(spark, stream, store, out, f"{scratch}/state").awaitTermination()
+    wrote = spark.read.parquet(f"{out}/truck_loads")
+    expected = feed.filter(F.col("source_file").isin(names[:3] + names[5:6]))
+    assert sorted(r[0] for r in wrote.select("Id").collect()) == sorted(r[0] for r in expected.select("Id").collect())
