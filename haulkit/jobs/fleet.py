@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulkit.operators import checks, cycle, production, status
+from haulkit.operators import checks, cycle, production, status, utilisation
 from haulkit.sources.tables import Tables
 
 
@@ -154,6 +154,26 @@ def cycle_downtime_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cycle.cycle_downtime_hours(t.cycle_status, t.site_lists)
 
 
+def site_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return utilisation.site_availability(t.status_events, t.site_lists)
+
+
+def truck_day_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return utilisation.truck_day_activities(t.truck_loads, t.truck_dumps, t.status_events)
+
+
+def model_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.model_benchmark(t.truck_loads, t.equipment_catalogue)
+
+
+def ore_grade_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return production.ore_grade_by_destination(t.truck_dumps, t.bucket_loads)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
@@ -512,3 +532,61 @@ UNION ALL
 SELECT site, 3, time_model_code, level_2, level_3, sum(us) / 3.6e9, count(*), count(DISTINCT EQUIP_IDENT)
 FROM r GROUP BY site, time_model_code, level_2, level_3
 """
+
+SITE_AVAILABILITY_SQL = f"""
+WITH s AS (SELECT site, {_UNIT} AS equipment, make_timestamp("Timestamp" * 1000000)::DATE AS day, Duration AS n,
+    (SELECT lower(trim(any_value(TimeCategory))) FROM site_lists l
+     WHERE l.ListName = 'time_category' AND l.SubCode = '' AND l.site = e.site AND l.Code = e.Status) AS c
+  FROM {_STATUS} e WHERE "Timestamp" IS NOT NULL AND Duration >= 0),
+g AS (SELECT site, equipment, day, coalesce(sum(n) FILTER (c = 'operating'), 0)::BIGINT AS operating_seconds,
+    coalesce(sum(n) FILTER (c = 'delay'), 0)::BIGINT AS delay_seconds, coalesce(sum(n) FILTER (c = 'standby'), 0)::BIGINT AS standby_seconds,
+    coalesce(sum(n) FILTER (c = 'down'), 0)::BIGINT AS down_seconds,
+    coalesce(sum(n) FILTER (c IS NULL OR c NOT IN ('operating', 'delay', 'standby', 'down')), 0)::BIGINT AS unmapped_seconds
+  FROM s GROUP BY ALL)
+SELECT *, (operating_seconds + delay_seconds + standby_seconds) / nullif(operating_seconds + delay_seconds + standby_seconds + down_seconds, 0) AS availability,
+  operating_seconds / nullif(operating_seconds + delay_seconds + standby_seconds, 0) AS utilisation
+FROM g
+"""
+
+# Cuts each truck's day at every start and end, and asks for each piece which records cover it.
+TRUCK_DAY_ACTIVITIES_SQL = f"""
+WITH i AS (
+  SELECT site, Truck AS truck, 5 AS p, 'dumping' AS activity, {_ts("DumpingTimestamp")} AS a, {_ts("EmptyTimestamp")} AS b FROM truck_dumps
+  UNION SELECT site, Truck, 6, 'dump_queue', {_ts("ArriveTimestamp")}, {_ts("DumpingTimestamp")} FROM truck_dumps
+  UNION SELECT site, Truck, 7, 'hauling', {_ts("ArriveTimestamp")} - to_seconds(FullTravelDuration), {_ts("ArriveTimestamp")} FROM truck_dumps
+  UNION SELECT site, Truck, 8, 'loading', {_ts("LoadingTimestamp")}, {_ts("FullTimestamp")} FROM truck_loads
+  UNION SELECT site, Truck, 9, 'shovel_queue', {_ts("ArriveTimestamp")}, {_ts("LoadingTimestamp")} FROM truck_loads
+  UNION SELECT site, Truck, 10, 'returning', {_ts("AssignTimestamp")}, {_ts("ArriveTimestamp")} FROM truck_loads
+  UNION SELECT site, Eqmt, list_position(['Down', 'Delay', 'Standby', 'Spare', '', '', '', '', '', '', 'Ready'], Status), Status,
+    make_timestamp("Timestamp" * 1000000), make_timestamp(("Timestamp" + Duration) * 1000000)
+  FROM status_events WHERE Status IN ('Down', 'Delay', 'Standby', 'Spare', 'Ready')
+    AND (site, Eqmt) IN (SELECT site, Truck FROM truck_loads WHERE Truck IS NOT NULL UNION SELECT site, Truck FROM truck_dumps WHERE Truck IS NOT NULL)),
+d AS (SELECT site, truck, p, activity, day, greatest(a, day) AS a, least(b, day + INTERVAL 1 DAY) AS b
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+        FROM i WHERE truck IS NOT NULL AND b > a)),
+t AS (SELECT site, truck, day, a AS t FROM d UNION SELECT site, truck, day, b FROM d),
+c AS (SELECT *, lead(t) OVER (PARTITION BY site, truck, day ORDER BY t) AS u FROM t),
+w AS (SELECT site, truck, day, c.t, c.u, arg_min(activity, p) AS activity
+  FROM c JOIN d USING (site, truck, day) WHERE d.a <= c.t AND d.b >= c.u GROUP BY ALL),
+g AS (SELECT site, truck, day, activity, sum(epoch_us(u) - epoch_us(t))::BIGINT AS us FROM w GROUP BY ALL)
+SELECT site, truck, day::DATE AS day, activity, us / 1e6 AS seconds FROM g
+UNION ALL SELECT site, truck, day::DATE, 'unrecorded', 86400 - sum(us) / 1e6 FROM g GROUP BY ALL HAVING sum(us) < 86400000000
+"""
+
+MODEL_BENCHMARK_SQL = f"""
+WITH c AS (SELECT DISTINCT upper(SRC_System) AS s, trim(Plant_No, ' ') AS plant, Equipment_Model_Name AS model FROM equipment_catalogue
+           WHERE upper(trim(Global_Benchmark_Report)) = 'Y'),
+l AS (SELECT *, {_ts("FullTimestamp")}::DATE AS day FROM {_LOADS})
+SELECT model, count(DISTINCT site) AS sites, count(DISTINCT (site, Truck)) AS trucks, count(DISTINCT (site, Truck, day)) AS truck_days,
+  count(*) AS loads, coalesce(sum(Tons), 0) AS tons, coalesce(sum(Tons), 0) / count(DISTINCT (site, Truck, day)) AS tons_per_truck_day
+FROM l JOIN c ON c.s = replace(upper(l.site), '_', ' ') AND plant = Truck WHERE day IS NOT NULL GROUP BY model
+"""
+
+ORE_GRADE_BY_DESTINATION_SQL = f"""
+WITH b AS (SELECT site, Id, CASE WHEN regexp_full_match(Grade, ' *[0-9]+([.][0-9]+)? *') THEN TRY_CAST(trim(Grade) AS DOUBLE) END AS g FROM {_BUCKETS}),
+r AS (SELECT d.site, DumpLocation AS dump_location, {_ts("DumpingTimestamp")}::DATE AS day, Tons, g
+      FROM {_DUMPS} d LEFT JOIN b ON b.site = d.site AND b.Id = d.LoadId WHERE IsOre = 1)
+SELECT site, dump_location, day, coalesce(sum(Tons), 0) AS tons, coalesce(sum(Tons) FILTER (g IS NOT NULL), 0) AS graded_tons,
+  sum(Tons * g) / nullif(sum(Tons) FILTER (g IS NOT NULL), 0) AS grade
+FROM r WHERE day IS NOT NULL GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulkit.functions import ntz_epoch_seconds, parse_time_text, seconds_between, text_to_timestamp
+from haulkit.functions import ntz_epoch_seconds, parse_time_text, seconds_between, site_label, text_to_timestamp
 from haulkit.operators.feeds import unique_events
 
 
@@ -236,3 +236,30 @@ def shovel_queue_peaks(loads: DataFrame) -> DataFrame:
     return levels.groupBy("site", "excavator", day.alias("day")).agg(
         F.max("waiting").alias("most_waiting"),
         (F.sum(F.when(F.col("waiting") >= 2, F.col("length")).otherwise(0)) / 1e6).alias("crowded_seconds"))
+
+
+def model_benchmark(loads: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Tonnes per truck and working day of each truck model, over the sites' trucks that the catalogue marks for the global benchmark."""
+    days = (unique_events(loads).withColumn("day", F.to_date(parse_time_text("FullTimestamp"))).filter("day is not null")
+            .groupBy("site", "Truck", "day").agg(F.count("*").alias("loads"), F.sum("Tons").alias("tons")))
+    marked = catalogue.filter(F.upper(F.trim("Global_Benchmark_Report")) == "Y").select(
+        F.upper("SRC_System").alias("_site"), F.trim("Plant_No").alias("_truck"), F.col("Equipment_Model_Name").alias("model")).distinct()
+    own = days.join(marked, (site_label("site") == F.col("_site")) & (F.col("Truck") == F.col("_truck")))
+    return own.groupBy("model").agg(
+        F.count_distinct("site").alias("sites"), F.count_distinct("site", "Truck").alias("trucks"), F.count("*").alias("truck_days"),
+        F.sum("loads").alias("loads"), F.coalesce(F.sum("tons"), F.lit(0.0)).alias("tons")).withColumn(
+        "tons_per_truck_day", F.col("tons") / F.col("truck_days"))
+
+
+def ore_grade_by_destination(dumps: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Ore tonnes and their weighted grade per dump location and day. Grades come from the shovel's record of the load; texts
+    that aren't plain numbers count as no grade."""
+    ore = unique_events(dumps.filter("IsOre = 1")).select("site", F.col("LoadId").alias("_load"), F.col("DumpLocation").alias("dump_location"),
+                                                          F.to_date(parse_time_text("DumpingTimestamp")).alias("day"), "Tons").filter("day is not null")
+    number = F.when(F.col("Grade").rlike(r"^ *[0-9]+([.][0-9]+)? *\z"), F.trim("Grade").try_cast("double"))
+    grades = unique_events(buckets).select("site", F.col("Id").alias("_load"), number.alias("_grade"))
+    graded = F.when(F.col("_grade").isNotNull(), F.col("Tons"))
+    sums = ore.join(grades, ["site", "_load"], "left").groupBy("site", "dump_location", "day").agg(
+        F.coalesce(F.sum("Tons"), F.lit(0.0)).alias("tons"), F.coalesce(F.sum(graded), F.lit(0.0)).alias("graded_tons"),
+        F.sum(F.col("Tons") * F.col("_grade")).alias("_metal"))
+    return sums.withColumn("grade", F.when(F.col("graded_tons") != 0, F.col("_metal") / F.col("graded_tons"))).drop("_metal")

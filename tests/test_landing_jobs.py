@@ -175,6 +175,20 @@ def test_a_file_that_is_now_empty_loses_its_rows(spark, scratch):
     assert [r["Id"] for r in stored.collect()] == [3]
 
 
+def test_a_file_that_left_its_slice_loses_its_output(spark, scratch):
+    files, loads = _one_feed(spark, [(1, "a"), (2, "a"), (3, "b")])
+    listing = files.withColumns({"zone": F.lit("raw"), "landed_at": F.lit(0)})
+    ingest.ingest_raw_slices(spark, listing, {"truck_loads": loads}, scratch)
+    assert spark.read.parquet(f"{scratch}/truck_loads").count() == 3
+    left = F.col("file_path").endswith("b") | F.col("file_path").contains("b.")
+    ingest.ingest_raw_slices(spark, listing.filter(left), {"truck_loads": loads}, scratch)
+    assert [r["Id"] for r in spark.read.parquet(f"{scratch}/truck_loads").collect()] == [3]
+    # A file that has no bytes any more leaves nothing either, as long as its slice has another one with rows.
+    ingest.ingest_raw_slices(spark, listing, {"truck_loads": loads}, scratch)
+    ingest.ingest_files(spark, files.withColumn("size_bytes", F.when(left, 0).otherwise(F.col("size_bytes"))), {"truck_loads": loads}, scratch)
+    assert sorted(r["Id"] for r in spark.read.parquet(f"{scratch}/truck_loads").collect()) == [1, 2]
+
+
 def test_a_failing_feed_leaves_the_others_ingested(spark, scratch):
     files, loads = _one_feed(spark, [(1, "a"), (3, "b")])
     more = files.withColumns({"source_table": F.lit("StdShiftDumps"), "file_path": F.concat(F.lit("raw/d/"), "file_path")})
