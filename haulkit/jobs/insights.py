@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkit.operators import chains, estimates, haul_time, payload
+from haulkit.operators import breakdown_risk, chains, estimates, haul_time, payload
 from haulkit.settings import checkpoint_root, curated_root
 from haulkit.sources.tables import Tables
 
@@ -52,6 +52,16 @@ def haul_time_model(spark: SparkSession, tables_dir: str, test_from: str = "2018
     return haul_time.errors(haul_time.predict(PipelineModel.load(path), rows.filter(later)))
 
 
+def breakdown_risk_model(spark: SparkSession, tables_dir: str, start: str = "2017-11-01", test_from: str = "2018-02-01", end: str = "2018-02-28") -> DataFrame:
+    """Fits the risk of breakdowns on days before ``test_from``, saves the model, and scores the later days with the saved one."""
+    checkpoint_root(spark)
+    days = breakdown_risk.unit_days(Tables(spark, tables_dir).status_events, start, end).checkpoint()
+    early, late = days.filter(F.col("day") < test_from), days.filter(F.col("day") >= test_from)
+    path = f"{curated_root(spark, 'breakdown-risk-model')}/{uuid.uuid4().hex}"
+    breakdown_risk.train(early).save(path)
+    return breakdown_risk.errors(breakdown_risk.risk(PipelineModel.load(path), late), early)
+
+
 TRUCK_CHAIN_ORDER_SQL = """
 WITH RECURSIVE
 l AS (SELECT site, Id AS id, max(PrevDumpId) AS prev_dump FROM truck_loads GROUP BY site, Id),

@@ -1,9 +1,11 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulkit.jobs import fleet, insights
+from haulkit.operators import breakdown_risk
 from tests.oracle import assert_same, duck
 
 
@@ -67,3 +69,21 @@ def test_payload_model_beats_mean(spark, sf001):
     for r in rows:
         assert r["test_rows"] > 0
         assert r["rmse"] <= r["baseline_rmse"]
+
+
+def test_breakdown_risk_uses_earlier_days_only(spark):
+    at = lambda d, s, unit="u": ("s", unit, None, 86400 * (17532 + d), s)  # days after 2018-01-01
+    events = [at(0, "Ready"), at(1, "Down"), at(1, "Ready"), at(3, "Down"), at(3, "Down"), at(2, "Ready", "new"), at(0, "Down", None)]
+    make = lambda rows: breakdown_risk.unit_days(spark.createDataFrame(rows, "site string, Eqmt string, AuxEqmt string, Timestamp long, Status string"), "2018-01-02", "2018-01-05")
+    days = {(r["equipment"], r["day"].day): r for r in make(events).collect()}
+    assert {k: r["outcome"] for k, r in days.items()} == {("u", 2): 1, ("u", 3): 0, ("u", 4): 1, ("u", 5): 0, ("new", 4): 0, ("new", 5): 0}
+    assert days["u", 4]["week"] == pytest.approx(1 / 3) and days["u", 3]["yesterday"] == 1
+    # Events of the day itself leave its signs as they were.
+    again = {(r["equipment"], r["day"].day): r for r in make(events[:3] + events[5:]).collect()}
+    assert [again["u", 4][c] for c in breakdown_risk.SIGNS] == [days["u", 4][c] for c in breakdown_risk.SIGNS]
+
+
+def test_breakdown_risk_beats_the_usual_rate(spark):
+    found = insights.breakdown_risk_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).collect()
+    judged = [r for r in found if min(r["breakdowns"], r["test_cases"] - r["breakdowns"]) >= 300]
+    assert judged and all(r["error"] < r["base_error"] for r in judged)
