@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from haulkit.sources.avro_probe import probe_avro
 from haulkit.sources.files import (
     AVRO_FORMAT,
+    empty_file_outputs,
     profile_stored_files,
     read_delimited,
+    read_file_outputs,
     read_slice,
     replace_slice,
+    write_file_outputs,
 )
 from haulkit.sources.staging import CatalogStaging
 
@@ -121,3 +124,24 @@ def test_avro_probe_counts_rows_and_finds_broken_files(spark, scratch):
     found = {r.path.split("/")[-2]: (r.rows, r.status) for r in probe_avro(spark, scratch).collect()}
     assert found == {"good": (50_000, "Success"), "empty": (0, "Failed")} | {
         name: (None, "Unreadable") for name in ("cut", "changed", "text", "header")}
+
+
+def test_many_outputs_are_listed_by_few_tasks(spark, scratch):
+    write_file_outputs(spark.range(150).select("id", F.concat(F.lit("curated/"), "id").alias("curated_path")), f"{scratch}/t")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert read_file_outputs(spark, f"{scratch}/t").count() == 150
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_emptied_outputs_are_found_by_any_name(spark, scratch):
+    names = ["curated/a b/[x]=1%2F", "curated/ü:{'\"#*?^}", "curated/kept"]
+    rows = spark.createDataFrame(list(enumerate(names)), "id long, curated_path string")
+    write_file_outputs(rows, f"{scratch}/t")
+    empty_file_outputs(spark, f"{scratch}/t", [*names[:2], "curated/never stored"], rows.drop("curated_path").schema)
+    assert [r["curated_path"] for r in read_file_outputs(spark, f"{scratch}/t").collect()] == ["curated/kept"]
+    assert len(os.listdir(f"{scratch}/t")) == len(names)
