@@ -192,3 +192,17 @@ def test_a_stream_reads_only_the_folders_of_its_files(spark, store, scratch, cap
     wrote = spark.read.parquet(f"{out}/truck_loads")
     expected = feed.filter(F.col("source_file").isin(names[:3] + names[5:6]))
     assert sorted(r[0] for r in wrote.select("Id").collect()) == sorted(r[0] for r in expected.select("Id").collect())
+
+
+def test_totals_of_a_stream_keep_their_state_on_disk(spark, scratch):
+    schema = "Id long, Timestamp long, Duration long, Eqmt string, AuxEqmt string, Status string, site string, source_file string"
+    before = spark.conf.get(continuous.STATE_STORE, None)
+    for i, ids in enumerate([(1, 2), (2, 3)]):
+        spark.createDataFrame([(k, 100, 10, "T1", None, "Down", "s", f"file {i}") for k in ids], schema).coalesce(1).write.parquet(f"{scratch}/events/{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/events/*")
+        query = continuous.publish_complete(continuous.unit_downtime_totals(stream), f"{scratch}/totals", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        kept = [p for p in query.recentProgress if p["stateOperators"]]
+        assert kept and all(any(m.startswith("rocksdb") for m in o["customMetrics"]) for p in kept for o in p["stateOperators"])
+    assert rows(spark.read.parquet(f"{scratch}/totals")) == [("s", "T1", "Down", 30, 3)]
+    assert spark.conf.get(continuous.STATE_STORE, None) == before
