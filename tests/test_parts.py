@@ -1,5 +1,7 @@
 """Tables kept in parts, and the jobs that build on them."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +196,36 @@ def test_a_stream_reads_only_the_folders_of_its_files(spark, store, scratch, cap
     assert sorted(r[0] for r in wrote.select("Id").collect()) == sorted(r[0] for r in expected.select("Id").collect())
 
 
+def test_a_stream_of_files_keeps_few_state_partitions(spark, store, scratch):
+    name = "raw/s/2024/01/01/[src].[StdShiftLoads]_1.avro"
+    continuous.arrange_by_folder(store, {"truck_loads": spark.createDataFrame([(1, "s", name)], "Id long, site string, source_file string")})
+    listed = spark.createDataFrame([("raw", 1, name, "StdShiftLoads", "s", "2024/01/01")],
+                                   "zone string, size_bytes long, file_path string, source_table string, site string, slice string")
+    listed.write.parquet(f"{scratch}/listing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        stream = spark.readStream.schema(listed.schema).parquet(f"{scratch}/listing")
+        query = continuous.ingest_new_files(spark, stream, store, f"{scratch}/curated", f"{scratch}/state")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    found = [o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]]
+    assert found and max(found) <= spark.sparkContext.defaultParallelism
+
+
+def test_tables_are_written_at_the_same_time(spark, store, monkeypatch):
+    together, write = Barrier(2, timeout=60), PartStore._write
+
+    def meet(self, rows):
+        together.wait()
+        return write(self, rows)
+    monkeypatch.setattr(PartStore, "_write", meet)
+    store.replace({"a": spark.range(3), "b": spark.range(5)}, F.lit("all"))
+    assert (store.read("a").count(), store.read("b").count()) == (3, 5)
+
+
 def test_totals_of_a_stream_keep_their_state_on_disk(spark, scratch):
     schema = "Id long, Timestamp long, Duration long, Eqmt string, AuxEqmt string, Status string, site string, source_file string"
     before = spark.conf.get(continuous.STATE_STORE, None)

@@ -1,5 +1,6 @@
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -138,6 +139,17 @@ def test_many_outputs_are_listed_by_few_tasks(spark, scratch):
     assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_outputs_of_many_rows_are_written_by_more_tasks(spark, scratch):
+    rows = spark.range(200).select("id", F.concat(F.lit("curated/"), "id").alias("curated_path"))
+    tasks = {}
+    for known in (200, 12_000_000):
+        write_file_outputs(rows, f"{scratch}/{known}", rows=known)
+        stored = read_file_outputs(spark, f"{scratch}/{known}")
+        assert stored.count() == 200
+        tasks[known] = len({re.search(r"part-(\d+)", p)[1] for p in stored.inputFiles()})
+    assert tasks[200] <= 3 * spark.sparkContext.defaultParallelism < tasks[12_000_000]
+
+
 def test_emptied_outputs_are_found_by_any_name(spark, scratch):
     names = ["curated/a b/[x]=1%2F", "curated/ü:{'\"#*?^}", "curated/kept"]
     rows = spark.createDataFrame(list(enumerate(names)), "id long, curated_path string")
